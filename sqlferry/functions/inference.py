@@ -121,24 +121,29 @@ def _legacy_partial(v: Column, kind: Column) -> Column:
     )
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _python_float_text(values: pd.Series, kinds: pd.Series) -> pd.Series:
-    """Python's shortest round-trip text for the DOUBLE entries of each row."""
+def _float_texts(vals, kinds):
+    return [
+        "nan" if v is None else (repr(float(v)) if k == "DOUBLE" else v)
+        for v, k in zip(vals, kinds)
+    ]
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def _render_legacy(records: pd.Series, kinds: pd.Series) -> pd.Series:
+    """Final legacy text per record of a file: DOUBLE entries in Python's shortest
+    round-trip form, missing values as ``nan``."""
     out = []
-    for vals, ks in zip(values, kinds):
-        if vals is None:
-            out.append(None)
-            continue
-        out.append(
-            [
-                repr(float(v)) if (v is not None and k == "DOUBLE") else v
-                for v, k in zip(vals, ks)
-            ]
-        )
+    for recs, ks in zip(records, kinds):
+        out.append(None if recs is None else [_float_texts(r, ks) for r in recs])
     return pd.Series(out)
 
 
-def legacy_row_text(values: Column, kinds: Column) -> Column:
-    """Render one row of normalized values under per-column legacy types."""
-    partial = F.zip_with(values, kinds, _legacy_partial)
-    return F.transform(_python_float_text(partial, kinds), lambda v: F.coalesce(v, F.lit("nan")))
+# Kept out of optimizer rewrites: a filter inferred from exploding the rendered
+# records must not be pushed below the projection that calls the UDF.
+_render_legacy = _render_legacy.asNondeterministic()
+
+
+def legacy_records_text(records: Column, kinds: Column) -> Column:
+    """Render a file's normalized records under its per-column legacy types."""
+    partial = F.transform(records, lambda r: F.zip_with(r, kinds, _legacy_partial))
+    return _render_legacy(partial, kinds)

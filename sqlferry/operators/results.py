@@ -80,14 +80,36 @@ def legacy_infer_column_types(exports: DataFrame) -> DataFrame:
 
 def _legacy_rows(files: DataFrame) -> DataFrame:
     """Rows of normalized files with legacy text, keeping all file columns."""
+    rendered = _legacy_files(files).where(~F.col("overlong"))
+    keep = [c for c in rendered.columns if c not in ("records", "legacy_records", "overlong")]
+    rows = rendered.select(
+        *keep, "records", F.posexplode("legacy_records").alias("_pos", "legacy_values")
+    )
+    return rows.select(
+        *keep,
+        (F.col("_pos") + 1).cast("bigint").alias("row_no"),
+        F.get(F.col("records"), F.col("_pos")).alias("row_values"),
+        "legacy_values",
+    )
+
+
+def _legacy_files(files: DataFrame) -> DataFrame:
+    """Add legacy types and the file's records rendered as legacy text."""
     typed = _typed(files, I.legacy_type, "_legacy_types")
-    rows = R.file_rows(typed)
-    return rows.withColumn("legacy_values", I.legacy_row_text(F.col("row_values"), F.col("_legacy_types")))
+    return typed.withColumn(
+        "legacy_records", I.legacy_records_text(F.col("records"), F.col("_legacy_types"))
+    )
+
+
+def _materialized(files: DataFrame) -> DataFrame:
+    """Parsed files written to the checkpoint folder, so the text-rendering step
+    runs on stored arrays and parsing is never repeated."""
+    return files.checkpoint(eager=True)
 
 
 def legacy_stringify_columns(exports: DataFrame) -> DataFrame:
     """Every parsed value rendered as the legacy loader-then-convert path wrote it."""
-    rows = _legacy_rows(_normalized_files(exports))
+    rows = _legacy_rows(_materialized(_normalized_files(exports)))
     return rows.select(
         "query_id", "downloaded_at", "row_no", "column_names", F.col("legacy_values").alias("row_values")
     )
@@ -95,7 +117,7 @@ def legacy_stringify_columns(exports: DataFrame) -> DataFrame:
 
 def legacy_output_differences(exports: DataFrame) -> DataFrame:
     """Cells whose legacy text differs from the default typed text."""
-    files = _typed(_normalized_files(exports), I.default_type, "_default_types")
+    files = _typed(_materialized(_normalized_files(exports)), I.default_type, "_default_types")
     rows = _legacy_rows(files)
     cells = F.arrays_zip(
         F.col("column_names").alias("name"),
