@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(f.fs.exists(f.root))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    f = _FS(spark, path)
+    return bool(f.fs.exists(f.root)) and bool(f.fs.getFileStatus(f.root).isDirectory())
+
+
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Visible files directly inside ``folder`` (Spark's markers and hidden files skipped)."""
     f = _FS(spark, folder)
