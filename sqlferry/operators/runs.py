@@ -269,3 +269,124 @@ def top_requested_files(runs: DataFrame, k: int = 20) -> DataFrame:
     # The ranking window sees at most k rows.
     w = F.row_number().over(Window.orderBy(F.desc("count_estimate"), "sql_dataset", "file_name"))
     return top.select(w.cast("int").alias("rank"), "sql_dataset", "file_name", "count_estimate")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the operators above return; the
+# tests run it next to the operators and compare the results.
+
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+def _valid_ref_sql(parts: str) -> str:
+    return (
+        f"(len({parts}) = 2 AND {parts}[1] <> '' AND {parts}[2] <> '' "
+        f"AND NOT contains({parts}[1], '/') AND NOT contains({parts}[2], '/') "
+        f"AND {parts}[1] NOT IN ('.', '..') AND {parts}[2] NOT IN ('.', '..'))"
+    )
+
+
+UPLOAD_NAMES_CTE = """uploads_named AS (
+  SELECT object_key,
+         string_split(object_key, '/') AS key_parts,
+         string_split(string_split(object_key, '/')[-1], '_') AS pieces
+  FROM sql_uploads),
+uploads_parsed AS (
+  SELECT object_key AS path, key_parts[1] AS domain, key_parts[2] AS dataset_name,
+         pieces[1] AS user_id, pieces[2] AS dataset_id,
+         CASE WHEN regexp_full_match(pieces[3], '[0-9]{1,18}') THEN CAST(pieces[3] AS BIGINT) END AS upload_epoch,
+         CASE WHEN len(pieces) >= 4 THEN array_to_string(pieces[4:], '_') ELSE '' END AS file_name,
+         len(key_parts) AS depth
+  FROM uploads_named)"""
+
+REQUESTS_CTE = f"""runs_once AS (SELECT DISTINCT * FROM job_runs),
+runs_refs AS (
+  SELECT *, string_split({_TRIM.format(c='sql_dataset')}, ':') AS sql_parts,
+         {_TRIM.format(c='user_id')} AS user_trim,
+         {_TRIM.format(c='output_dataset')} AS out_trim
+  FROM runs_once),
+valid_requests AS (
+  SELECT run_id, submitted_at, user_trim AS "user", sql_parts[1] AS domain, sql_parts[2] AS dataset_name,
+         sql_parts[1] || ':' || sql_parts[2] AS sql_dataset, read_sql_file_name AS file_name, out_trim
+  FROM runs_refs WHERE {_valid_ref_sql('sql_parts')})"""
+
+DEDUPE_JOB_RUNS_SQL = "SELECT DISTINCT * FROM job_runs"
+
+RESOLVE_ALL_REQUESTS_SQL = f"""WITH {UPLOAD_NAMES_CTE}, {REQUESTS_CTE},
+picked AS (
+  SELECT q.run_id, count(u.path) AS candidates, min(u.path) AS object_key
+  FROM valid_requests q LEFT JOIN uploads_parsed u
+    ON starts_with(u.path, q.domain || '/' || q.dataset_name || '/') AND u.file_name = q.file_name
+  GROUP BY q.run_id)
+SELECT run_id, candidates, object_key,
+  CASE WHEN regexp_full_match(string_split(string_split(object_key, '/')[-1], '_')[3], '[0-9]{{1,18}}')
+       THEN CAST(string_split(string_split(object_key, '/')[-1], '_')[3] AS BIGINT) END AS upload_epoch
+FROM picked"""
+
+FIND_MISSING_QUERIES_SQL = f"""WITH {UPLOAD_NAMES_CTE}, {REQUESTS_CTE}
+SELECT q.sql_dataset, q.file_name, count(*) AS runs, max(q.submitted_at) AS last_requested
+FROM valid_requests q
+WHERE NOT EXISTS (SELECT 1 FROM uploads_parsed u
+                  WHERE starts_with(u.path, q.domain || '/' || q.dataset_name || '/') AND u.file_name = q.file_name)
+GROUP BY q.sql_dataset, q.file_name"""
+
+STORED_QUERY_USAGE_SQL = f"""WITH {UPLOAD_NAMES_CTE}, {REQUESTS_CTE}
+SELECT q.sql_dataset, q.file_name, count(*) AS runs, count(DISTINCT q."user") AS users,
+       min(q.submitted_at) AS first_requested, max(q.submitted_at) AS last_requested,
+       bool_or(EXISTS (SELECT 1 FROM uploads_parsed u
+                       WHERE starts_with(u.path, q.domain || '/' || q.dataset_name || '/') AND u.file_name = q.file_name)) AS found
+FROM valid_requests q
+GROUP BY q.sql_dataset, q.file_name"""
+
+ORPHAN_UPLOADS_SQL = f"""WITH {UPLOAD_NAMES_CTE}, {REQUESTS_CTE}
+SELECT domain, dataset_name, file_name, count(*) AS versions, max(s.last_modified) AS last_modified
+FROM uploads_parsed u JOIN sql_uploads s ON s.object_key = u.path
+WHERE file_name <> ''
+  AND NOT EXISTS (SELECT 1 FROM valid_requests q
+                  WHERE q.domain = u.domain AND q.dataset_name = u.dataset_name AND q.file_name = u.file_name)
+GROUP BY domain, dataset_name, file_name"""
+
+RERUN_DUPLICATE_APPENDS_SQL = f"""WITH {REQUESTS_CTE},
+both_valid AS (
+  SELECT *, string_split(out_trim, ':') AS out_parts FROM valid_requests)
+SELECT "user", sql_dataset, file_name, out_trim AS output_dataset, count(*) AS runs,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM both_valid WHERE {_valid_ref_sql('out_parts')}
+GROUP BY "user", sql_dataset, file_name, out_trim
+HAVING count(*) >= 2"""
+
+RESOLVE_JOB_ARGUMENTS_SQL = f"""WITH runs_once AS (SELECT DISTINCT * FROM job_runs),
+a AS (
+  SELECT run_id, read_sql_file_name,
+    string_split({_TRIM.format(c='sql_dataset')}, ':') AS sp,
+    string_split({_TRIM.format(c='output_dataset')}, ':') AS op,
+    {_TRIM.format(c='user_id')} AS u,
+    lower({_TRIM.format(c='query_target_location')}) AS t, query_target_location IS NULL AS t_null,
+    {_TRIM.format(c='work_group')} AS wg,
+    lower({_TRIM.format(c='assume_role')}) AS ar, assume_role IS NULL AS ar_null,
+    {_TRIM.format(c='query_status_retry')} AS rt, query_status_retry IS NULL AS rt_null,
+    {_TRIM.format(c='query_status_retry_delay')} AS dl, query_status_retry_delay IS NULL AS dl_null,
+    upper({_TRIM.format(c='log_lvl')}) AS lv
+  FROM runs_once),
+b AS (
+  SELECT *, {_valid_ref_sql('sp')} AS sql_ok, {_valid_ref_sql('op')} AS out_ok,
+    coalesce(u <> '', false) AS user_ok,
+    CASE WHEN t_null OR t IN ('athena', 'lake') THEN 'lake' WHEN t IN ('redshift', 'warehouse') THEN 'warehouse' END AS target,
+    CASE WHEN ar_null THEN 'no' WHEN ar IN ('yes', 'no') THEN ar END AS role,
+    CASE WHEN rt_null THEN 20 WHEN regexp_full_match(rt, '[0-9]+') THEN TRY_CAST(rt AS INTEGER) END AS retry,
+    CASE WHEN dl_null THEN 15 WHEN regexp_full_match(dl, '[0-9]+') THEN TRY_CAST(dl AS INTEGER) END AS delay
+  FROM a),
+c AS (
+  SELECT *, CASE WHEN NOT sql_ok THEN 'bad_sql_dataset' WHEN NOT out_ok THEN 'bad_output_dataset'
+    WHEN NOT user_ok THEN 'blank_user' WHEN target IS NULL THEN 'bad_target'
+    WHEN role IS NULL THEN 'bad_assume_role' WHEN retry IS NULL THEN 'bad_retry'
+    WHEN delay IS NULL THEN 'bad_delay' END AS reason
+  FROM b)
+SELECT run_id, CASE WHEN user_ok THEN u END AS "user",
+  CASE WHEN sql_ok THEN sp[1] END AS sql_domain, CASE WHEN sql_ok THEN sp[2] END AS sql_dataset_name,
+  read_sql_file_name AS file_name,
+  CASE WHEN out_ok THEN op[1] END AS out_domain, CASE WHEN out_ok THEN op[2] END AS out_dataset_name,
+  target, coalesce(wg, 'primary') AS work_group, role AS assume_role, retry, delay,
+  CASE WHEN lv IN ('DEBUG', 'INFO', 'WARNING', 'ERROR', 'CRITICAL') THEN lv ELSE 'INFO' END AS log_level,
+  reason IS NULL AS valid, reason
+FROM c"""

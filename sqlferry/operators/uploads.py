@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sqlferry.functions import text as T
 from sqlferry.functions import uploads as U
 from sqlferry.functions.refs import parse_dataset_ref
+from sqlferry.operators.runs import UPLOAD_NAMES_CTE
 
 
 class QueryNotFound(LookupError):
@@ -192,3 +193,29 @@ def validate_uploads(uploads: DataFrame, users: DataFrame) -> DataFrame:
         with_user.select(key.alias("path"), problems.alias("problems"))
         .where(F.size("problems") > 0)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the operators above return.
+
+PARSE_UPLOAD_NAMES_SQL = f"""WITH {UPLOAD_NAMES_CTE}
+SELECT path, domain, dataset_name, user_id, dataset_id, upload_epoch, file_name FROM uploads_parsed"""
+
+LIST_DATASET_FILES_SQL = """SELECT object_key AS path, size_bytes AS length, last_modified AS modification_time
+FROM sql_uploads WHERE starts_with(object_key, 'sqlstore/queries/')"""
+
+LATEST_STORED_QUERY_SQL = f"""WITH {UPLOAD_NAMES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY domain, dataset_name, file_name
+                               ORDER BY upload_epoch IS NULL, upload_epoch DESC, path DESC) AS rn,
+         count(*) OVER (PARTITION BY domain, dataset_name, file_name) AS versions
+  FROM uploads_parsed WHERE file_name <> '')
+SELECT domain, dataset_name, file_name, path, upload_epoch, user_id, versions FROM ranked WHERE rn = 1"""
+
+STORED_QUERY_VERSIONS_SQL = f"""WITH {UPLOAD_NAMES_CTE}
+SELECT u.domain, u.dataset_name, u.file_name, count(*) AS versions, count(DISTINCT u.user_id) AS uploaders,
+       count(DISTINCT s.body) AS distinct_bodies, min(u.upload_epoch) AS first_epoch,
+       max(u.upload_epoch) AS last_epoch, max(s.last_modified) AS last_modified
+FROM uploads_parsed u JOIN sql_uploads s ON s.object_key = u.path
+WHERE u.file_name <> ''
+GROUP BY u.domain, u.dataset_name, u.file_name"""

@@ -34,11 +34,12 @@ WHERE EXISTS (SELECT 1 FROM orders WHERE o_custkey = c_custkey)
 SQL_ROLLUP = """SELECT l_returnflag, l_linestatus, count(*) AS n, count(DISTINCT l_partkey) AS parts
 FROM lineitem GROUP BY ROLLUP (l_returnflag, l_linestatus)"""
 
-# Per-user sequence number, previous event type and three-event running maximum.
+# Per-user sequence number, previous event type and three-event running maximum;
+# events without a time come last, the same on every engine.
 SQL_WINDOW = """SELECT event_id,
-       CAST(row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) AS BIGINT) AS seq,
-       lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS previous_type,
-       max(value) OVER (PARTITION BY user_id ORDER BY ts, event_id
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id) AS BIGINT) AS seq,
+       lag(event_type) OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id) AS previous_type,
+       max(value) OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id
                         ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS recent_max
 FROM events"""
 
