@@ -89,3 +89,42 @@ def write_access_violations(
     return checked.select("run_id", "user", "output_dataset", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the operators above return.
+
+EFFECTIVE_ACCESS_SQL = """WITH active AS (
+  SELECT *, CASE access_type WHEN 'owner' THEN 3 WHEN 'editor' THEN 2 WHEN 'reader' THEN 1 END AS lvl
+  FROM dataset_grants
+  WHERE granted_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+    AND (revoked_at IS NULL OR revoked_at > TIMESTAMPTZ '2026-07-01 00:00:00+00')),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, dataset_id ORDER BY lvl DESC NULLS LAST, granted_at) AS rn,
+         count(*) OVER (PARTITION BY user_id, dataset_id) AS grants
+  FROM active)
+SELECT user_id, dataset_id, access_type AS access, grants, granted_at AS since FROM ranked WHERE rn = 1"""
+
+WRITE_ACCESS_VIOLATIONS_SQL = """WITH runs AS (
+  SELECT DISTINCT run_id, submitted_at, regexp_replace(user_id, '^\\s+|\\s+$', '', 'g') AS "user",
+         string_split(regexp_replace(output_dataset, '^\\s+|\\s+$', '', 'g'), ':') AS op
+  FROM job_runs),
+valid AS (
+  SELECT run_id, submitted_at, "user", op[1] AS domain, op[2] AS dataset_name, op[1] || ':' || op[2] AS output_dataset
+  FROM runs
+  WHERE len(op) = 2 AND op[1] <> '' AND op[2] <> '' AND NOT contains(op[1], '/') AND NOT contains(op[2], '/')
+    AND op[1] NOT IN ('.', '..') AND op[2] NOT IN ('.', '..')),
+checked AS (
+  SELECT v.*,
+    EXISTS (SELECT 1 FROM datasets d WHERE d.dataset_type = 'output' AND d.domain = v.domain
+            AND d.dataset_name = v.dataset_name) AS has_ds,
+    EXISTS (SELECT 1 FROM platform_users u WHERE u.user_id = v."user") AS is_user,
+    EXISTS (SELECT 1 FROM datasets d JOIN dataset_grants g ON g.dataset_id = d.dataset_id
+            WHERE d.dataset_type = 'output' AND d.domain = v.domain AND d.dataset_name = v.dataset_name
+              AND g.user_id = v."user" AND g.access_type IN ('owner', 'editor')
+              AND g.granted_at <= v.submitted_at AND (g.revoked_at IS NULL OR g.revoked_at > v.submitted_at)) AS may_write
+  FROM valid v)
+SELECT run_id, "user", output_dataset,
+  CASE WHEN NOT has_ds THEN 'unknown_dataset' WHEN NOT is_user THEN 'unknown_user'
+       WHEN NOT may_write THEN 'no_write_grant' END AS reason
+FROM checked WHERE NOT has_ds OR NOT is_user OR NOT may_write"""

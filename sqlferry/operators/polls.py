@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sqlferry.functions.refs import strip
-from sqlferry.operators.runs import dedupe_job_runs, resolve_job_arguments
+from sqlferry.operators.runs import RESOLVE_JOB_ARGUMENTS_SQL, dedupe_job_runs, resolve_job_arguments
 
 END_STATES = ("SUCCEEDED", "FAILED", "CANCELLED")
 WAITING_STATES = ("RUNNING", "QUEUED")
@@ -249,3 +249,105 @@ def approx_duration_percentiles(polls: DataFrame, accuracy: int = 10_000) -> Dat
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the operators above return.
+
+POLL_SUMMARY_CTE = """polls_once AS (SELECT DISTINCT * FROM query_polls),
+final_poll AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY poll_no DESC) AS rn
+    FROM polls_once WHERE http_status = 200) WHERE rn = 1),
+first_poll AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY poll_no) AS rn FROM polls_once) WHERE rn = 1),
+summary AS (
+  SELECT p.query_id, max(p.run_id) AS run_id, max(p.user_id) AS user_id, max(p.target) AS target,
+         count(DISTINCT p.poll_no) AS polls,
+         count(DISTINCT CASE WHEN p.http_status <> 200 THEN p.poll_no END) AS http_errors,
+         count(DISTINCT CASE WHEN p.http_status = 200 THEN p.poll_no END) AS ok_polls,
+         min(p.polled_at) AS first_polled_at, max(p.polled_at) AS last_polled_at
+  FROM polls_once p GROUP BY p.query_id),
+status AS (
+  SELECT s.*, f.query_status AS final_status, f.poll_no AS final_poll_no, f.polled_at AS final_at,
+         f.scanned_bytes, f.message, fp.polled_at AS first_at,
+         (epoch_us(f.polled_at) - epoch_us(fp.polled_at)) / 1000000.0 AS elapsed
+  FROM summary s LEFT JOIN final_poll f USING (query_id) LEFT JOIN first_poll fp USING (query_id))"""
+
+LATEST_QUERY_STATUS_SQL = f"""WITH {POLL_SUMMARY_CTE}
+SELECT query_id, run_id, user_id, target, final_status, final_poll_no, polls, http_errors,
+       first_polled_at, last_polled_at
+FROM status"""
+
+QUERY_DURATIONS_SQL = f"""WITH {POLL_SUMMARY_CTE}
+SELECT query_id, user_id, target, final_status, elapsed AS duration_s, scanned_bytes
+FROM status WHERE final_status IN ('SUCCEEDED', 'FAILED', 'CANCELLED')"""
+
+TIMED_OUT_QUERIES_SQL = f"""WITH {POLL_SUMMARY_CTE}
+SELECT query_id, run_id, user_id, final_status, ok_polls AS polls, elapsed AS waited_s
+FROM status WHERE final_status IN ('RUNNING', 'QUEUED')"""
+
+FAILURE_REASONS_SQL = f"""WITH {POLL_SUMMARY_CTE},
+failed AS (
+  SELECT *, CASE WHEN contains(message, ':') AND regexp_full_match(split_part(message, ':', 1), '[A-Z0-9_]+')
+                 THEN split_part(message, ':', 1) ELSE 'OTHER' END AS error_class
+  FROM status WHERE final_status = 'FAILED')
+SELECT error_class, count(*) AS queries, count(DISTINCT user_id) AS users,
+       min(final_at) AS first_seen, max(final_at) AS last_seen
+FROM failed GROUP BY error_class"""
+
+RECONCILE_RUNS_AND_QUERIES_SQL = """WITH runs AS (SELECT DISTINCT run_id, submitted_at FROM job_runs),
+pairs AS (SELECT DISTINCT query_id, run_id FROM query_polls),
+multi AS (SELECT run_id FROM pairs GROUP BY run_id HAVING count(*) > 1)
+SELECT 'no_query' AS kind, r.run_id, CAST(NULL AS VARCHAR) AS query_id, r.submitted_at
+FROM runs r WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.run_id = r.run_id)
+UNION ALL
+SELECT 'unknown_run', p.run_id, p.query_id, CAST(NULL AS TIMESTAMPTZ)
+FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM runs r WHERE r.run_id = p.run_id)
+UNION ALL
+SELECT 'multiple_queries', p.run_id, p.query_id, r.submitted_at
+FROM pairs p JOIN multi m USING (run_id) LEFT JOIN runs r USING (run_id)"""
+
+SLOWEST_QUERIES_SQL = f"""WITH {POLL_SUMMARY_CTE},
+durations AS (SELECT * FROM status WHERE final_status IN ('SUCCEEDED', 'FAILED', 'CANCELLED')),
+top AS (SELECT * FROM durations ORDER BY elapsed DESC, query_id LIMIT 20),
+runs AS (SELECT DISTINCT run_id, read_sql_file_name FROM job_runs)
+SELECT CAST(row_number() OVER (ORDER BY t.elapsed DESC, t.query_id) AS INTEGER) AS rank,
+       t.query_id, t.user_id, r.read_sql_file_name AS file_name, t.elapsed AS duration_s
+FROM top t LEFT JOIN runs r USING (run_id)"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""WITH {POLL_SUMMARY_CTE},
+runs AS (
+  SELECT DISTINCT run_id, submitted_at, regexp_replace(user_id, '^\\s+|\\s+$', '', 'g') AS "user",
+         regexp_replace(sql_dataset, '^\\s+|\\s+$', '', 'g') AS sql_ref, read_sql_file_name,
+         regexp_replace(output_dataset, '^\\s+|\\s+$', '', 'g') AS out_ref
+  FROM job_runs),
+launches AS (
+  SELECT "user", count(*) AS runs, count(DISTINCT (sql_ref, read_sql_file_name)) AS files,
+         count(DISTINCT out_ref) AS outputs, min(submitted_at) AS first_run, max(submitted_at) AS last_run
+  FROM runs GROUP BY "user"),
+outcomes AS (
+  SELECT r."user", count(*) AS queries,
+         count(*) FILTER (WHERE s.final_status = 'SUCCEEDED') AS succeeded,
+         count(*) FILTER (WHERE s.final_status = 'FAILED') AS failed
+  FROM status s JOIN runs r USING (run_id) GROUP BY r."user")
+SELECT l."user", runs, files, outputs, first_run, last_run,
+       coalesce(queries, 0) AS queries, coalesce(succeeded, 0) AS succeeded, coalesce(failed, 0) AS failed
+FROM launches l LEFT JOIN outcomes o USING ("user")"""
+
+STATUS_COUNTS_WINDOWED_SQL = """WITH polls_once AS (SELECT DISTINCT * FROM query_polls)
+SELECT time_bucket(INTERVAL 5 MINUTE, polled_at) AS window_start,
+       CASE WHEN http_status <> 200 THEN 'HTTP_ERROR' ELSE query_status END AS status,
+       count(*) AS responses, count(DISTINCT query_id) AS queries
+FROM polls_once GROUP BY 1, 2"""
+
+RETRY_BUDGET_EXHAUSTION_SQL = f"""WITH {POLL_SUMMARY_CTE},
+args AS ({RESOLVE_JOB_ARGUMENTS_SQL})
+SELECT a.retry, a.delay, CAST(20 + a.retry * a.delay AS INTEGER) AS budget_s, count(*) AS queries,
+       count(*) FILTER (WHERE s.final_status IN ('RUNNING', 'QUEUED')) AS gave_up,
+       count(*) FILTER (WHERE s.final_status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE s.final_status IN ('RUNNING', 'QUEUED')) / count(*) AS give_up_rate
+FROM status s JOIN args a USING (run_id)
+WHERE a.retry IS NOT NULL AND a.delay IS NOT NULL
+GROUP BY a.retry, a.delay"""

@@ -342,3 +342,14 @@ def empty_results(exports: DataFrame, runs: DataFrame) -> DataFrame:
     return empty.join(outs, "run_id", "left").select(
         "query_id", "run_id", "output_dataset", F.col("column_names").alias("header")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw tables stating what the file-level checks return.
+
+EXPORT_ERROR_PAGES_SQL = """WITH e AS (SELECT DISTINCT query_id, downloaded_at, http_status, content_type FROM result_exports),
+good AS (SELECT DISTINCT query_id FROM e WHERE http_status = 200 AND content_type = 'text/csv')
+SELECT query_id, downloaded_at, http_status, content_type,
+       CASE WHEN http_status <> 200 THEN 'http_error' ELSE 'not_csv' END AS reason,
+       query_id IN (SELECT query_id FROM good) AS has_good_copy
+FROM e WHERE NOT (http_status = 200 AND content_type = 'text/csv')"""

@@ -227,3 +227,49 @@ def check_all_stored_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("pre") == "ok", F.col("run_status")).otherwise(F.col("pre")).alias("status"),
         F.when(F.col("pre") == "ok", F.col("result_rows")).alias("result_rows"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the jobs above return for their fixed parameters.
+
+RUN_SQL_SQL = f"""SELECT ['n_name', 'order_count', 'revenue'] AS column_names,
+       [n_name, CAST(order_count AS VARCHAR), CAST(revenue AS VARCHAR)] AS row_values
+FROM ({A.SQL_REVENUE_BY_NATION})"""
+
+
+def _ts_text(c: str) -> str:
+    """Spark's text for a timestamp: no trailing zeros in the fraction."""
+    return (
+        f"CASE WHEN contains(CAST({c} AS VARCHAR), '.') "
+        f"THEN rtrim(rtrim(CAST({c} AS VARCHAR), '0'), '.') ELSE CAST({c} AS VARCHAR) END"
+    )
+
+
+STRINGIFY_EVENTS_SQL = f"""SELECT CAST(event_id AS VARCHAR) AS event_id, {_ts_text('ts')} AS ts,
+       CAST(user_id AS VARCHAR) AS user_id, event_type, CAST(value AS VARCHAR) AS value, props
+FROM events"""
+
+
+def _shown(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'NULL' WHEN length({c}) > 20 THEN substr({c}, 1, 17) || '...' ELSE {c} END"
+    )
+
+
+_ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
+
+PREVIEW_ROWS_SQL = f"""WITH top AS (SELECT * FROM orders ORDER BY o_totalprice DESC, o_orderkey LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY o_totalprice DESC, o_orderkey) AS INTEGER) AS position,
+       [{', '.join(f"'{c}'" for c in _ORDER_COLUMNS)}] AS column_names,
+       [{', '.join(_shown(_ts_text(c) if c == 'o_orderdate' else f'CAST({c} AS VARCHAR)') for c in _ORDER_COLUMNS)}] AS row_values
+FROM top"""
+
+SKIP_IF_EMPTY_SQL = f"""SELECT count(*) AS rows, count(*) > 0 AS written FROM orders WHERE {SKIP_IF_EMPTY_PREDICATE}"""
+
+_DOCUMENT_ROWS = """['doc_id', 'text', 'lang', 'source', 'n_chars'] AS column_names,
+       [CAST(doc_id AS VARCHAR), text, lang, source, CAST(n_chars AS VARCHAR)] AS row_values
+FROM documents"""
+
+APPEND_DATASET_SQL = f"""SELECT 'archivist' AS "user", {_DOCUMENT_ROWS}"""
+
+RELOAD_DATASET_SQL = f"""SELECT 'curator' AS "user", {_DOCUMENT_ROWS}"""
