@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 
 # Quoted field | run of plain text | separator | record end | lone quote.
-_TOKEN = re.compile(r'"[^"]*(?:""[^"]*)*"|[^,\n"]+|,|\n|"')
+_TOKEN = re.compile(r'"[^"]*(?:""[^"]*)*"(?!")|[^,\n"]+|,|\n|"')
 
 
 def tokenize(body: str) -> tuple[list[list[str]], bool]:
