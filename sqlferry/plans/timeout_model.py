@@ -3,7 +3,7 @@
 Every run with a submitted query becomes one example.  Features come from the
 run's arguments (polling budget, target, hour of submission) and from the
 stored SQL text the job would pick (size, joins, grouping, windows, ordering,
-literal lists).  The label is whether the job gave up on the query while it was
+literal lists); budget and sizes enter on a log scale.  The label is whether the job gave up on the query while it was
 still queued or running.  A logistic regression (Spark MLlib, trained on the
 executors) learns from the earlier 80% of runs by submission time and is
 judged on the later 20%, so no future run leaks into training.
@@ -36,12 +36,12 @@ def text_features(uploads: DataFrame) -> DataFrame:
     code = F.coalesce(code_only(T.decode_utf8(F.col("body"))), F.lit(""))
     return uploads.select(
         F.col("object_key"),
-        F.char_length(code).cast("double").alias("sql_chars"),
+        F.log1p(F.char_length(code)).alias("sql_chars"),
         count_matches(code, r"(?i)\bjoin\b").cast("double").alias("joins"),
         count_matches(code, r"(?i)\bgroup\s+by\b").cast("double").alias("group_by"),
         count_matches(code, r"(?i)\bover\s*\(").cast("double").alias("windows"),
         count_matches(code, r"(?i)\border\s+by\b").cast("double").alias("order_by"),
-        count_matches(code, ",").cast("double").alias("list_items"),
+        F.log1p(count_matches(code, ",")).alias("list_items"),
         count_matches(code, r"(?i)\b(?:union|intersect|except)\b").cast("double").alias("unions"),
     )
 
@@ -63,7 +63,7 @@ def examples(runs: DataFrame, uploads: DataFrame, polls: DataFrame) -> DataFrame
         "run_id",
         "query_id",
         "submitted_at",
-        (F.lit(20) + F.col("retry") * F.col("delay")).cast("double").alias("budget_s"),
+        F.log1p(F.lit(20) + F.col("retry") * F.col("delay")).alias("budget_s"),
         F.col("retry").cast("double").alias("retry"),
         F.col("delay").cast("double").alias("delay"),
         (F.col("target") == "warehouse").cast("double").alias("warehouse"),
@@ -90,7 +90,7 @@ def train_and_predict(data: DataFrame) -> DataFrame:
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=50, regParam=0.1),
         ]
     )
     model = pipe.fit(train.withColumn("w", weighted))
