@@ -134,37 +134,45 @@ def skip_if_empty_orders(
     )
 
 
-def _runnable_requests(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
-    """Requested (dataset, file) pairs whose picked file decodes, most requested first."""
+def _runnable_requests(spark: SparkSession, tables_dir: str, k: int = 20) -> list[tuple[str, str, str]]:
+    """The ``k`` most requested (dataset, file) pairs whose picked file decodes,
+    with the picked text: one scan of the listing brings ``k`` texts."""
     runs = read_table(spark, tables_dir, "job_runs")
     uploads = read_table(spark, tables_dir, "sql_uploads")
     picked = R.resolve_all_requests(runs, uploads).where(F.col("object_key").isNotNull())
-    status = U.read_stored_queries(uploads).select(F.col("path").alias("object_key"), "status")
     reqs = R.requests(runs).select("run_id", "sql_dataset", "file_name")
-    ranked = (
+    top = (
         reqs.join(picked, "run_id")
-        .join(status, "object_key")
-        .where(F.col("status") == "ok")
-        .groupBy("sql_dataset", "file_name")
+        .groupBy("sql_dataset", "file_name", "object_key")
         .agg(F.count(F.lit(1)).alias("runs"))
+    )
+    texts = U.read_stored_queries(uploads).where(F.col("status") == "ok").select(
+        F.col("path").alias("object_key"), "sql_text"
+    )
+    ranked = (
+        top.join(texts, "object_key")
         .orderBy(F.desc("runs"), "sql_dataset", "file_name")
-        .limit(20)
+        .limit(k)
         .collect()
     )
-    return [(r["sql_dataset"], r["file_name"]) for r in ranked]
+    return [(r["sql_dataset"], r["file_name"], r["sql_text"]) for r in ranked]
 
 
 def _first_runnable(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """The most requested stored file that runs and returns rows (else one that runs)."""
-    uploads = read_table(spark, tables_dir, "sql_uploads")
-    requests = _runnable_requests(spark, tables_dir)
-    texts = [(f"{i}", U.fetch_sql_text(uploads, ref, name)[1]) for i, (ref, name) in enumerate(requests)]
-    outcomes = sorted(dry_run_texts(spark, texts), key=lambda o: int(o[0]))
-    ok = [o for o in outcomes if o[1] == "ok"]
-    if not ok:
+    fallback = None
+    for ref, name, text in _runnable_requests(spark, tables_dir):
+        try:
+            df = run_sql(spark, text)
+        except Exception:
+            continue
+        if fallback is None:
+            fallback = (ref, name)
+        if not df.isEmpty():
+            return ref, name
+    if fallback is None:
         raise U.QueryNotFound("no requested stored file holds a runnable query")
-    best = next((o for o in ok if o[2]), ok[0])
-    return requests[int(best[0])]
+    return fallback
 
 
 def run_stored_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,13 @@ did not create in the same call chain.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+# Concurrent metadata calls when publishing many folders at once.
+RENAME_THREADS = 16
+
 
 class _FS:
     def __init__(self, spark: SparkSession, path: str):
@@ -73,3 +78,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
     f = _FS(spark, path)
     if f.fs.exists(f.root):
         f.fs.delete(f.root, True)
+
+
+def leaf_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """Folders exactly ``depth`` levels below ``folder``, found with one glob."""
+    f = _FS(spark, folder)
+    if not f.fs.exists(f.root):
+        return []
+    pattern = f.path(folder.rstrip("/") + "/*" * depth)
+    found = f.fs.globStatus(pattern) or []
+    return sorted(st.getPath().toString() for st in found if st.isDirectory())
+
+
+def move_many(spark: SparkSession, pairs: list[tuple[str, str]]) -> int:
+    """Rename many ``(src, dst)`` pairs concurrently; return how many moved.
+
+    Each pair behaves as :func:`move`: an existing destination is left alone.
+    """
+    if not pairs:
+        return 0
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        return sum(pool.map(lambda p: move(spark, p[0], p[1]), pairs))
