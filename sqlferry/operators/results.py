@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sqlferry.session import materialize
 from sqlferry.functions import inference as I
 from sqlferry.functions.refs import ref_struct, strip
 from sqlferry.operators.runs import dedupe_job_runs, utc_date
@@ -102,9 +103,9 @@ def _legacy_files(files: DataFrame) -> DataFrame:
 
 
 def _materialized(files: DataFrame) -> DataFrame:
-    """Parsed files written to the checkpoint folder, so the text-rendering step
+    """Parsed files written under the checkpoint folder, so the text-rendering step
     runs on stored arrays and parsing is never repeated."""
-    return files.checkpoint(eager=True)
+    return materialize(files, "parsed-results")
 
 
 def legacy_stringify_columns(exports: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@
 ``dataset_lineage`` links every output dataset to the stored files its runs
 used, those files to their SQL dataset and to the tables they read, and tables
 to registered datasets; it then follows the links to a fixed point with one
-join per step, cutting lineage with a checkpoint each step.
+join per step, cutting lineage with a table written under the checkpoint folder
+each step.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlferry.session import materialize
 from sqlferry.functions import text as T
 from sqlferry.functions import uploads as U
 from sqlferry.functions.sqltext import referenced_tables
@@ -77,7 +79,7 @@ def closure(spark: SparkSession, edges: DataFrame, starts: DataFrame) -> DataFra
     Each step joins the frontier with the edges and keeps pairs not seen
     before; it stops when a step adds nothing.
     """
-    edges = edges.checkpoint(eager=True)
+    edges = materialize(edges, "lineage-edges")
     reach = starts.select(F.col("node").alias("start"), F.col("node").alias("upstream"), F.lit(0).alias("depth"))
     frontier = reach
     for step in range(1, MAX_STEPS + 1):
@@ -86,11 +88,11 @@ def closure(spark: SparkSession, edges: DataFrame, starts: DataFrame) -> DataFra
             .select("start", F.col("_up").alias("upstream"), F.lit(step).alias("depth"))
             .join(reach.select("start", "upstream"), ["start", "upstream"], "left_anti")
             .distinct()
-            .checkpoint(eager=True)
         )
+        nxt = materialize(nxt, "lineage-step")
         if nxt.isEmpty():
             break
-        reach = reach.unionByName(nxt).checkpoint(eager=True)
+        reach = materialize(reach.unionByName(nxt), "lineage-reach")
         frontier = nxt
     return reach.where(F.col("depth") > 0)
 

@@ -11,13 +11,12 @@ judged on the later 20%, so no future run leaks into training.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlferry.session import materialize
 from sqlferry.functions import text as T
 from sqlferry.functions.sqltext import code_only, count_matches
 from sqlferry.operators.polls import WAITING_STATES, query_summary
@@ -26,7 +25,7 @@ from sqlferry.sources.tables import read_table
 
 TRAIN_FRACTION = 0.8
 FEATURES = [
-    "budget_s", "retry", "delay", "warehouse", "hour", "sql_chars", "joins",
+    "log_budget", "retry", "delay", "warehouse", "hour", "sql_chars", "joins",
     "group_by", "windows", "order_by", "list_items", "unions",
 ]
 
@@ -58,12 +57,13 @@ def examples(runs: DataFrame, uploads: DataFrame, polls: DataFrame) -> DataFrame
         .join(picked, "run_id", "left")
         .join(text_features(uploads), "object_key", "left")
     )
-    text_cols = [c for c in FEATURES if c not in ("budget_s", "retry", "delay", "warehouse", "hour")]
+    text_cols = [c for c in FEATURES if c not in ("log_budget", "retry", "delay", "warehouse", "hour")]
     return joined.select(
         "run_id",
         "query_id",
         "submitted_at",
-        F.log1p(F.lit(20) + F.col("retry") * F.col("delay")).alias("budget_s"),
+        (F.lit(20) + F.col("retry") * F.col("delay")).cast("double").alias("budget_s"),
+        F.log1p(F.lit(20) + F.col("retry") * F.col("delay")).alias("log_budget"),
         F.col("retry").cast("double").alias("retry"),
         F.col("delay").cast("double").alias("delay"),
         (F.col("target") == "warehouse").cast("double").alias("warehouse"),
@@ -80,28 +80,33 @@ def split_by_time(data: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFram
 
 
 def train_and_predict(data: DataFrame) -> DataFrame:
-    """Fit on the training split; score every example."""
-    labelled = split_by_time(data).checkpoint(eager=True)
+    """Fit on the training split; score every example with the fitted coefficients.
+
+    The fitted model is applied as a column expression (a logistic function of
+    a weighted sum), so scoring runs in generated code without a model object
+    being shipped to the executors.
+    """
+    labelled = materialize(split_by_time(data), "timeout-examples")
     train = labelled.where(F.col("split") == "train")
     positives = train.agg(F.avg("label")).first()[0] or 0.0
     # Weight the rarer class up so that a few timeouts are not ignored.
     weighted = F.when(F.col("label") == 1.0, F.lit(1.0 - positives)).otherwise(F.lit(max(positives, 1e-6)))
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", maxIter=50, regParam=0.1),
-        ]
-    )
-    model = pipe.fit(train.withColumn("w", weighted))
-    scored = model.transform(labelled.withColumn("w", F.lit(1.0)))
-    return scored.select(
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train.withColumn("w", weighted))
+    model = LogisticRegression(
+        featuresCol="features", labelCol="label", weightCol="w", maxIter=50, regParam=0.1, standardization=True
+    ).fit(assembled)
+    weights = model.coefficients.toArray().tolist()
+    score = F.lit(float(model.intercept))
+    for name, w in zip(FEATURES, weights):
+        score = score + F.lit(float(w)) * F.col(name)
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+    return labelled.select(
         "run_id",
         "query_id",
         "split",
         F.col("label").cast("int").alias("timed_out"),
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("int").alias("predicted"),
+        probability.alias("probability"),
+        (probability > 0.5).cast("int").alias("predicted"),
         "budget_s",
     )
 
