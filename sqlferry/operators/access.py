@@ -41,7 +41,14 @@ def effective_access(grants: DataFrame, at) -> DataFrame:
 def write_access_violations(
     runs: DataFrame, datasets: DataFrame, grants: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """Runs whose user could not write to the requested output at submission time."""
+    """Runs whose user could not write to the requested output at submission time.
+
+    One pass over the run log: each run meets the output registry, then the
+    write grants of its user on that dataset (active at submission), and one
+    aggregation per run, on the partitioning the run de-duplication already
+    made, collects the findings.  The registries are fixed-size tables that the
+    planner broadcasts when its size check allows.
+    """
     ref = ref_struct(F.col("output_dataset"))
     valid = (
         dedupe_job_runs(runs)
@@ -57,34 +64,26 @@ def write_access_violations(
         )
     )
     outputs = datasets.where(F.col("dataset_type") == "output").select("domain", "dataset_name", "dataset_id")
-    known_users = users.select(F.col("user_id").alias("user")).distinct()
     writers = grants.where(F.col("access_type").isin(*WRITE_LEVELS)).select(
         F.col("user_id").alias("g_user"), F.col("dataset_id").alias("g_dataset"), "granted_at", "revoked_at"
     )
-    targeted = valid.join(outputs, ["domain", "dataset_name"])
-    allowed = (
-        targeted.join(
-            writers,
-            (F.col("user") == F.col("g_user"))
-            & (F.col("dataset_id") == F.col("g_dataset"))
-            & _active(F.col("submitted_at")),
-            "left_semi",
-        )
-        .select("run_id")
-        .distinct()
+    matched = valid.join(outputs, ["domain", "dataset_name"], "left").join(
+        writers,
+        (F.col("user") == F.col("g_user"))
+        & (F.col("dataset_id") == F.col("g_dataset"))
+        & _active(F.col("submitted_at")),
+        "left",
     )
-    has_dataset = targeted.select("run_id").distinct().withColumn("_has_ds", F.lit(True))
-    is_user = known_users.withColumn("_is_user", F.lit(True))
-    may_write = allowed.withColumn("_may_write", F.lit(True))
-    checked = (
-        valid.join(has_dataset, "run_id", "left")
-        .join(is_user, "user", "left")
-        .join(may_write, "run_id", "left")
+    per_run = matched.groupBy("run_id", "user", "output_dataset").agg(
+        F.max(F.col("dataset_id").isNotNull()).alias("_has_ds"),
+        F.max(F.col("g_user").isNotNull()).alias("_may_write"),
     )
+    known_users = users.select(F.col("user_id").alias("user"), F.lit(True).alias("_is_user")).dropDuplicates(["user"])
+    checked = per_run.join(known_users, "user", "left")
     reason = (
-        F.when(F.col("_has_ds").isNull(), "unknown_dataset")
+        F.when(~F.col("_has_ds"), "unknown_dataset")
         .when(F.col("_is_user").isNull(), "unknown_user")
-        .when(F.col("_may_write").isNull(), "no_write_grant")
+        .when(~F.col("_may_write"), "no_write_grant")
     )
     return checked.select("run_id", "user", "output_dataset", reason.alias("reason")).where(
         F.col("reason").isNotNull()

@@ -175,16 +175,30 @@ def malformed_result_csv(exports: DataFrame) -> DataFrame:
     )
 
 
-def latest_good_downloads(exports: DataFrame) -> DataFrame:
-    """Per query, the latest successful CSV download (copies are identical)."""
+def latest_download_keys(exports: DataFrame) -> DataFrame:
+    """Per query, the key and run of its latest successful CSV download (no bodies)."""
     good = exports.where(R.is_good_download(F.col("http_status"), F.col("content_type")))
-    latest = F.max(F.struct("downloaded_at", "run_id", "user_id", "body"))
-    return good.groupBy("query_id").agg(latest.alias("_f")).select(
-        "query_id",
-        F.col("_f.downloaded_at").alias("downloaded_at"),
-        F.col("_f.run_id").alias("run_id"),
-        F.col("_f.body").alias("body"),
+    latest = F.max(F.struct("downloaded_at", "run_id"))
+    return good.groupBy("query_id").agg(latest.alias("_k")).select(
+        "query_id", F.col("_k.downloaded_at").alias("downloaded_at"), F.col("_k.run_id").alias("run_id")
+    )
+
+
+def with_bodies(exports: DataFrame, keys: DataFrame) -> DataFrame:
+    """Attach each key's body, one copy per key.
+
+    Bodies cross the network once: the join and the removal of copies are
+    both keyed on (query_id, downloaded_at), so they share one partitioning.
+    """
+    bodies = exports.where(R.is_good_download(F.col("http_status"), F.col("content_type"))).select(
+        "query_id", "downloaded_at", "body"
     )
+    return keys.join(bodies, KEYS).dropDuplicates(KEYS)
+
+
+def latest_good_downloads(exports: DataFrame) -> DataFrame:
+    """Per query, the latest successful CSV download (copies are identical)."""
+    return with_bodies(exports, latest_download_keys(exports))
 
 
 def run_targets(runs: DataFrame) -> DataFrame:
@@ -207,11 +221,11 @@ def run_targets(runs: DataFrame) -> DataFrame:
 def landed_files(exports: DataFrame, runs: DataFrame) -> DataFrame:
     """The file each query lands, with its run's target, parsed and normalized.
 
-    Only keys travel to the join with runs; a body is parsed once, after it is
-    known to land.
+    Only keys travel to the join with runs; a body is fetched and parsed once,
+    after it is known to land.
     """
-    files = latest_good_downloads(exports).join(run_targets(runs), "run_id")
-    parsed = R.parse_files(files)
+    keys = latest_download_keys(exports).join(run_targets(runs), "run_id")
+    parsed = R.parse_files(with_bodies(exports, keys))
     return parsed.withColumn("records", F.transform(F.col("records"), I.normalize_values))
 
 

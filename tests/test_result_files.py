@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -140,3 +142,37 @@ def test_legacy_rules_on_a_small_file(spark):
     kinds = {r.column_name: r.inferred_type for r in X.infer_column_types(exports).collect()}
     assert kinds == {"id": "BIGINT", "zip": "STRING", "qty": "BIGINT", "price": "DOUBLE",
                      "flag": "BOOLEAN", "day": "STRING", "note": "STRING"}
+
+
+def test_land_exported_results_matches_brute_force(spark, sf):
+    from sqlferry.functions.refs import InvalidDatasetRef, parse_dataset_ref
+    from sqlferry.plans import landing
+
+    runs = {}
+    for r in pq.read_table(f"{sf}/job_runs.parquet").to_pylist():
+        runs[r["run_id"]] = r
+    latest = {}
+    for r in pq.read_table(f"{sf}/result_exports.parquet").to_pylist():
+        if r["http_status"] == 200 and r["content_type"] == "text/csv":
+            if r["query_id"] not in latest or r["downloaded_at"] > latest[r["query_id"]]["downloaded_at"]:
+                latest[r["query_id"]] = r
+    expected = set()
+    for qid, r in latest.items():
+        run = runs.get(r["run_id"])
+        if run is None:
+            continue
+        try:
+            ref = parse_dataset_ref(run["output_dataset"])
+        except InvalidDatasetRef:
+            continue
+        names, rows = brute.file_rows(r["body"])
+        rows = [[None if v is None or v in brute.NULL_TOKENS else v for v in x] for x in rows]
+        kinds = [brute.legacy_type([x[j] for x in rows]) for j in range(len(names or []))]
+        for i, x in enumerate(rows, start=1):
+            expected.add((r["run_id"], qid, str(ref), i, tuple(names),
+                          tuple(brute.legacy_text(v, k) for v, k in zip(x, kinds))))
+    got = {
+        (r.run_id, r.query_id, r.output_dataset, r.row_no, tuple(r.column_names), tuple(r.row_values))
+        for r in landing.land_exported_results(spark, sf).collect()
+    }
+    assert got == expected
