@@ -193,7 +193,12 @@ def slowest_queries(polls: DataFrame, runs: DataFrame, k: int = 20) -> DataFrame
 
 
 def user_activity_summary(runs: DataFrame, polls: DataFrame) -> DataFrame:
-    """Per user: launches, files, outputs, period, queries and their outcomes."""
+    """Per user: launches, files, outputs, period, queries and their outcomes.
+
+    Query outcomes are first counted per run, joined to the de-duplicated runs
+    on run_id (both sides already partitioned by it), and then everything is
+    aggregated per user in one pass with map-side combining.
+    """
     distinct_runs = dedupe_job_runs(runs).select(
         "run_id",
         "submitted_at",
@@ -202,34 +207,29 @@ def user_activity_summary(runs: DataFrame, polls: DataFrame) -> DataFrame:
         "read_sql_file_name",
         strip(F.col("output_dataset")).alias("out_ref"),
     )
-    launches = distinct_runs.groupBy("user").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_distinct("sql_ref", "read_sql_file_name").alias("files"),
-        F.count_distinct("out_ref").alias("outputs"),
-        F.min("submitted_at").alias("first_run"),
-        F.max("submitted_at").alias("last_run"),
-    )
-    outcomes = (
+    per_run = (
         query_summary(polls)
-        .select("query_id", "run_id", F.col("final.status").alias("status"))
-        .join(distinct_runs.select("run_id", "user"), "run_id")
-        .groupBy("user")
+        .select("run_id", F.col("final.status").alias("status"))
+        .groupBy("run_id")
         .agg(
-            F.count(F.lit(1)).alias("queries"),
-            F.count(F.when(F.col("status") == "SUCCEEDED", 1)).alias("succeeded"),
-            F.count(F.when(F.col("status") == "FAILED", 1)).alias("failed"),
+            F.count(F.lit(1)).alias("q"),
+            F.count(F.when(F.col("status") == "SUCCEEDED", 1)).alias("s"),
+            F.count(F.when(F.col("status") == "FAILED", 1)).alias("f"),
         )
     )
-    return launches.join(outcomes, "user", "left").select(
-        "user",
-        "runs",
-        "files",
-        "outputs",
-        "first_run",
-        "last_run",
-        F.coalesce(F.col("queries"), F.lit(0)).alias("queries"),
-        F.coalesce(F.col("succeeded"), F.lit(0)).alias("succeeded"),
-        F.coalesce(F.col("failed"), F.lit(0)).alias("failed"),
+    return (
+        distinct_runs.join(per_run, "run_id", "left")
+        .groupBy("user")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count_distinct("sql_ref", "read_sql_file_name").alias("files"),
+            F.count_distinct("out_ref").alias("outputs"),
+            F.min("submitted_at").alias("first_run"),
+            F.max("submitted_at").alias("last_run"),
+            F.coalesce(F.sum("q"), F.lit(0)).cast("bigint").alias("queries"),
+            F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("succeeded"),
+            F.coalesce(F.sum("f"), F.lit(0)).cast("bigint").alias("failed"),
+        )
     )
 
 

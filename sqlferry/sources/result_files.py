@@ -41,6 +41,11 @@ def parse_csv(bodies: pd.Series) -> pd.DataFrame:
     )
 
 
+# Evaluated once per file: kept out of optimizer rewrites that would copy the
+# call into each expression that reads one of its fields.
+parse_csv = parse_csv.asNondeterministic()
+
+
 def is_good_download(http_status: Column, content_type: Column) -> Column:
     return (http_status == 200) & (content_type == "text/csv")
 
