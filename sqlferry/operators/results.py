@@ -312,8 +312,7 @@ def result_schema_drift(exports: DataFrame, runs: DataFrame) -> DataFrame:
         "output_dataset", "_day", F.lag("_last.column_names").over(by_day).alias("_prev_day_columns")
     )
     joined = with_prev.join(prev_day, ["output_dataset", "_day"], "left")
-    previous = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_prev_day_columns"))
-    # lag() is NULL only for the first file of a day.
+    # Only the first file of a day takes its predecessor from the previous day.
     first_in_day = F.row_number().over(in_day) == 1
     prev_cols = F.when(first_in_day, F.col("_prev_day_columns")).otherwise(F.col("_prev"))
     return (

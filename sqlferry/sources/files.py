@@ -56,6 +56,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().toString() for st in f.fs.listStatus(f.root) if st.isDirectory())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``."""
+    f = _FS(spark, path)
+    return int(f.fs.getContentSummary(f.root).getLength()) if f.fs.exists(f.root) else 0
+
+
 def make_dirs(spark: SparkSession, folder: str) -> None:
     f = _FS(spark, folder)
     f.fs.mkdirs(f.root)

@@ -68,8 +68,6 @@ def test_normalize_null_tokens_is_idempotent_and_exact(spark, request, tables):
     once = normalize_null_tokens(service_logs.read_result_csv(spark, d))
     twice = normalize_null_tokens(once)
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
-    for r in service_logs.read_result_csv(spark, d).limit(2000).collect():
-        pass
     raw = {(r.query_id, r.row_no): r.row_values for r in service_logs.read_result_csv(spark, d).collect()}
     for r in once.collect():
         want = [None if v is None or v in brute.NULL_TOKENS else v for v in raw[(r.query_id, r.row_no)]]

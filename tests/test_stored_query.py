@@ -1,7 +1,6 @@
 """The load job: lookup rules, outcomes, text conversion and the SQL guard."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sqlferry.functions.refs import InvalidDatasetRef
 from sqlferry.operators import datasets as D
