@@ -96,10 +96,26 @@ def test_job_outcomes(spark, sf, uploads, scratch):
 
 
 def test_legacy_mode_imitates_the_csv_trip(spark, sf, uploads, scratch):
+    import brute
+
+    from sqlferry.operators.convert import legacy_stringify
+
     register_lake_tables(spark, sf)
-    run_stored_query(spark, uploads, "sql_domain:queries", "revenue.sql", scratch, "sales:legacy", "u9", legacy=True)
+    df = run_sql(spark, """SELECT n_name, CASE WHEN n_nationkey % 3 = 0 THEN NULL ELSE n_nationkey END AS k,
+                                  n_nationkey * 1.5 AS d, n_nationkey % 2 = 0 AS b, 'NA' AS marker
+                           FROM nation""")
+    texts = [list(r) for r in stringify_columns(df).collect()]
+    columns = list(zip(*texts))
+    normalized = [[None if v is None or v in brute.NULL_TOKENS else v for v in c] for c in columns]
+    kinds = [brute.legacy_type(c) for c in normalized]
+    expected = sorted(tuple(brute.legacy_text(v, k) for v, k in zip(row, kinds)) for row in zip(*normalized))
+    got = sorted(tuple(r) for r in legacy_stringify(df).collect())
+    assert got == expected
+    assert kinds == ["STRING", "DOUBLE", "DOUBLE", "BOOLEAN", "DOUBLE"]
+    result = run_stored_query(spark, uploads, "sql_domain:queries", "revenue.sql", scratch, "sales:legacy", "u9", legacy=True)
+    assert result.rows == 25
     values = {tuple(r.row_values) for r in D.read_dataset(spark, scratch, "sales:legacy").collect()}
-    assert ("NATION_0", "0") in values or any(v[1].isdigit() for v in values)
+    assert ("NATION_0", "0") in values
 
 
 def test_stringify_keeps_names_order_and_nulls(spark):
