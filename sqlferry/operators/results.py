@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sqlferry.session import materialize
+from sqlferry.session import materialize, task_slots
 from sqlferry.functions import inference as I
 from sqlferry.functions.refs import ref_struct, strip
 from sqlferry.operators.runs import dedupe_job_runs, utc_date
@@ -79,9 +79,12 @@ def legacy_infer_column_types(exports: DataFrame) -> DataFrame:
     return _column_rows(_typed(files, I.legacy_type, "_types"), "_types")
 
 
-def _legacy_rows(files: DataFrame) -> DataFrame:
-    """Rows of normalized files with legacy text, keeping all file columns."""
-    rendered = _legacy_files(files).where(~F.col("overlong"))
+def _legacy_rows(files: DataFrame, rendered: bool = False) -> DataFrame:
+    """Rows of normalized files with legacy text, keeping all file columns.
+
+    ``rendered`` says the files already carry ``legacy_records``.
+    """
+    rendered = (files if rendered else render_legacy_files(files)).where(~F.col("overlong"))
     keep = [c for c in rendered.columns if c not in ("records", "legacy_records", "overlong")]
     rows = rendered.select(
         *keep, "records", F.posexplode("legacy_records").alias("_pos", "legacy_values")
@@ -94,7 +97,7 @@ def _legacy_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def _legacy_files(files: DataFrame) -> DataFrame:
+def render_legacy_files(files: DataFrame) -> DataFrame:
     """Add legacy types and the file's records rendered as legacy text."""
     typed = _typed(files, I.legacy_type, "_legacy_types")
     return typed.withColumn(
@@ -187,13 +190,15 @@ def latest_download_keys(exports: DataFrame) -> DataFrame:
 def with_bodies(exports: DataFrame, keys: DataFrame) -> DataFrame:
     """Attach each key's body, one copy per key.
 
-    Bodies cross the network once: the join and the removal of copies are
-    both keyed on (query_id, downloaded_at), so they share one partitioning.
+    Bodies cross the network once: after the join with the keys they are
+    partitioned on (query_id, downloaded_at), which the removal of copies
+    reuses; the partition count suits the Python parsing that follows.
     """
     bodies = exports.where(R.is_good_download(F.col("http_status"), F.col("content_type"))).select(
         "query_id", "downloaded_at", "body"
     )
-    return keys.join(bodies, KEYS).dropDuplicates(KEYS)
+    joined = keys.join(bodies, KEYS)
+    return joined.repartition(task_slots(exports.sparkSession), *KEYS).dropDuplicates(KEYS)
 
 
 def latest_good_downloads(exports: DataFrame) -> DataFrame:
@@ -229,9 +234,9 @@ def landed_files(exports: DataFrame, runs: DataFrame) -> DataFrame:
     return parsed.withColumn("records", F.transform(F.col("records"), I.normalize_values))
 
 
-def land_rows(files: DataFrame) -> DataFrame:
+def land_rows(files: DataFrame, rendered: bool = False) -> DataFrame:
     """Legacy-rendered rows of landed files (header-only files give none)."""
-    rows = _legacy_rows(files)
+    rows = _legacy_rows(files, rendered)
     return rows.select(
         "run_id",
         "query_id",

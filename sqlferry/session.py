@@ -40,3 +40,13 @@ def materialize(df, label: str = "stage"):
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions for stages whose cost is per-row Python rather than bytes.
+
+    At least the configured shuffle partitions, and four per core, so that
+    parsing spreads over every core even when the input is small in bytes.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism * 4)

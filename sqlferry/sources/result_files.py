@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sqlferry.functions.csv_text import parse_document
+from sqlferry.session import task_slots
 
 PARSED = T.StructType(
     [
@@ -51,10 +52,14 @@ def is_good_download(http_status: Column, content_type: Column) -> Column:
 
 
 def good_downloads(exports: DataFrame) -> DataFrame:
-    """Successful CSV downloads, exact copies once (copies share query and time)."""
-    return exports.where(is_good_download(F.col("http_status"), F.col("content_type"))).dropDuplicates(
-        FILE_KEYS
-    )
+    """Successful CSV downloads, exact copies once (copies share query and time).
+
+    The copies are brought together by an explicit partitioning on the file
+    key, which the de-duplication reuses; its count is chosen for the Python
+    parsing that follows, not for the bytes moved.
+    """
+    good = exports.where(is_good_download(F.col("http_status"), F.col("content_type")))
+    return good.repartition(task_slots(exports.sparkSession), *FILE_KEYS).dropDuplicates(FILE_KEYS)
 
 
 def unique_names(header: Column) -> Column:
