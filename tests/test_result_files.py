@@ -174,3 +174,34 @@ def test_land_exported_results_matches_brute_force(spark, sf):
         for r in landing.land_exported_results(spark, sf).collect()
     }
     assert got == expected
+
+
+def test_legacy_output_differences(spark, sf):
+    def default_text(v, kind):
+        if v is None:
+            return None
+        if kind == "BIGINT":
+            return str(int(v))
+        if kind == "BOOLEAN":
+            return v.lower()
+        return v
+
+    expected, double_cells = set(), set()
+    for (qid, ts), body in brute.good_files(sf).items():
+        names, rows = brute.file_rows(body)
+        rows = [[None if v is None or v in brute.NULL_TOKENS else v for v in r] for r in rows]
+        legacy = [brute.legacy_type([r[j] for r in rows]) for j in range(len(names or []))]
+        default = [brute.default_type([r[j] for r in rows]) for j in range(len(names or []))]
+        for i, r in enumerate(rows, start=1):
+            for j, v in enumerate(r):
+                if default[j] == "DOUBLE":
+                    double_cells.add((_key(qid, ts), i, j + 1))
+                    continue
+                a, b = brute.legacy_text(v, legacy[j]), default_text(v, default[j])
+                if a != b:
+                    expected.add((_key(qid, ts), i, j + 1, names[j], a, b))
+    got = service_logs.legacy_output_differences(spark, sf).collect()
+    plain = {(_key(r.query_id, r.downloaded_at), r.row_no, r.column_no, r.column_name, r.legacy_value, r.default_value)
+             for r in got if (_key(r.query_id, r.downloaded_at), r.row_no, r.column_no) not in double_cells}
+    assert plain == expected
+    assert all(r.legacy_value != r.default_value for r in got)
