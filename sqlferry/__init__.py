@@ -12,4 +12,13 @@ The package re-expresses a stored-query load job as distributed DataFrame work:
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python workers may not be able to import this package (it is not installed on
+# every executor); its functions used inside UDFs are therefore shipped by value
+# with the tasks instead of by module name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
