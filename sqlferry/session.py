@@ -14,12 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class CheckpointFolderMissing(RuntimeError):
+    """A cluster session has no shared checkpoint folder configured."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc = spark.sparkContext
         root = sc.getCheckpointDir()
         if not root:
+            if not sc.master.startswith("local"):
+                raise CheckpointFolderMissing(
+                    "set spark.checkpoint.dir to a folder on shared storage for this cluster"
+                )
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="sqlferry-"))
             root = sc.getCheckpointDir()
     return root.rstrip("/")

@@ -12,6 +12,8 @@ file whole with the same tokenizer as the export log.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def upload_listing(spark: SparkSession, root: str, ref: str | None = None) -> Da
     folder = base if ref is None else f"{base}/{parse_dataset_ref(ref).prefix}"
     files = _binary(spark, folder)
     # The path column is a URI; the key is what follows the root folder.
-    root_uri = F.regexp_extract(F.col("path"), r"^(.*?)" + _escape(base.lstrip("/")) + "/", 0)
+    root_uri = F.regexp_extract(F.col("path"), r"^(.*?)" + re.escape(base.lstrip("/")) + "/", 0)
     return files.select(
         F.substring(F.col("path"), F.length(root_uri) + 1, 1 << 30).alias("object_key"),
         F.col("length").alias("size_bytes"),
@@ -43,10 +45,6 @@ def upload_listing(spark: SparkSession, root: str, ref: str | None = None) -> Da
     )
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?{}[]\|()" else c for c in text)
-
-
 def result_files(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the CSV result files under ``path``: file, row_no, column_names, row_values."""
     docs = _binary(spark, path).select(
