@@ -46,7 +46,7 @@ def test_lineage_closure_matches_breadth_first_search(spark, sf):
 
 
 def test_timeout_model_beats_chance_on_held_out_runs(spark, data_dir):
-    # The smaller tables hold only a handful of later timeouts; judge on sf0.1.
+    # The smaller tables hold only a handful of later timeouts; measure on sf0.1.
     scored = timeout_model.predict_query_timeout(spark, f"{data_dir}/sf0.1")
     test = scored.where("split = 'test'").select("timed_out", "probability").collect()
     pos = [r.probability for r in test if r.timed_out == 1]
