@@ -126,3 +126,25 @@ def test_stringify_keeps_names_order_and_nulls(spark):
     assert list(out.first()) == ["1", "1.0E7", None, "[1,2]", "true"]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_warehouse_target_reads_in_ranges(spark, sf, uploads, scratch, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    from sqlferry.plans.stored_query import Warehouse
+
+    calls = []
+    nation = spark.read.parquet(f"{sf}/nation.parquet")
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, properties=None, **kw):
+        # Stands in for a warehouse database: records the read and returns nation.
+        calls.append((url, table, column, lowerBound, upperBound, numPartitions))
+        return nation.select("n_name", "n_regionkey")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    wh = Warehouse("jdbc:example://warehouse/db", {"user": "u"}, "n_regionkey", 0, 5, 4)
+    result = run_stored_query(spark, uploads, "sql_domain:queries", "revenue.sql", scratch, "sales:wh", "u9", warehouse=wh)
+    assert result.rows == 25
+    url, table, column, lower, upper, parts = calls[0]
+    assert table == "(SELECT n_name, n_regionkey FROM nation) stored_query"
+    assert (column, lower, upper, parts) == ("n_regionkey", 0, 5, 4)
