@@ -1,8 +1,8 @@
 """Light reading of SQL text with column expressions: comments, literals, table names.
 
 This does not parse SQL.  It removes comments and quoted literals, then takes
-the identifier after each FROM or JOIN that is not a common table expression
-defined in the same text.  It serves impact analysis and features, where an
+the table name of each item of a FROM list and after each JOIN, leaving out
+common table expressions defined in the same text.  It serves impact analysis and features, where an
 occasional miss is acceptable; running a text always goes through Spark SQL.
 """
 
@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 _BLOCK_COMMENT = r"(?s)/\*.*?\*/"
 _LINE_COMMENT = r"--[^\n]*"
 _STRING = r"'(?:[^']|'')*'"
-_TABLE_AFTER = r"(?i)\b(?:from|join)\s+([A-Za-z_][A-Za-z0-9_]*(?:\.[A-Za-z_][A-Za-z0-9_]*)*)"
+_NAME = r"[A-Za-z_][A-Za-z0-9_]*(?:\.[A-Za-z_][A-Za-z0-9_]*)*"
+_TABLE_AFTER = r"(?i)\bjoin\s+(" + _NAME + ")"
+# A FROM clause up to the next clause keyword or closing parenthesis; its
+# comma-separated items each start with a table name (or a subquery).
+_FROM_CLAUSE = (
+    r"(?is)\bfrom\s+(.*?)(?=\b(?:where|group|order|having|limit|union|intersect|except|join|"
+    r"inner|left|right|full|cross|on|window|qualify)\b|\)|;|$)"
+)
 _CTE_NAME = r"(?i)(?:\bwith|,)\s*([A-Za-z_][A-Za-z0-9_]*)\s+as\s*\("
 
 
@@ -28,7 +35,10 @@ def code_only(text: Column) -> Column:
 def referenced_tables(text: Column) -> Column:
     """Distinct lower-case names read after FROM/JOIN, minus CTE names."""
     code = code_only(text)
-    names = F.transform(F.regexp_extract_all(code, F.lit(_TABLE_AFTER), 1), F.lower)
+    items = F.flatten(F.transform(F.regexp_extract_all(code, F.lit(_FROM_CLAUSE), 1), lambda c: F.split(c, ",")))
+    listed = F.transform(items, lambda i: F.regexp_extract(F.trim(i), "^(" + _NAME + ")", 1))
+    joined = F.regexp_extract_all(code, F.lit(_TABLE_AFTER), 1)
+    names = F.transform(F.filter(F.concat(listed, joined), lambda n: n != ""), F.lower)
     ctes = F.transform(F.regexp_extract_all(code, F.lit(_CTE_NAME), 1), F.lower)
     return F.array_distinct(F.array_except(names, ctes))
 

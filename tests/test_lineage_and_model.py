@@ -12,6 +12,8 @@ def test_referenced_tables_skip_comments_literals_and_ctes(spark):
         ("-- FROM ghost\nSELECT 'FROM fake' FROM orders o JOIN customer c ON 1=1", ["orders", "customer"]),
         ("WITH s AS (SELECT * FROM supplier) SELECT * FROM s JOIN Nation", ["supplier", "nation"]),
         ("/* join x */ SELECT count(*) FROM lake.events", ["lake.events"]),
+        ("SELECT * FROM orders o, customer AS c, (SELECT 1) s WHERE o_custkey = c_custkey", ["orders", "customer"]),
+        ("SELECT * FROM part\nWHERE p_size IN (SELECT s_suppkey FROM supplier)", ["part", "supplier"]),
     ]
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
     got = [sorted(r[0]) for r in df.select(referenced_tables(F.col("t"))).collect()]
