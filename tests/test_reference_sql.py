@@ -58,3 +58,14 @@ def test_matches_reference_sql(spark, request, tables, name):
     job, sql = CASES[name]
     problem = diff(job(spark, tables_dir), duck(tables_dir), sql)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("tables", ["sf", "odd"])
+def test_effective_access_at_another_time(spark, request, tables):
+    import datetime as dt
+
+    tables_dir = request.getfixturevalue(tables)
+    at = dt.datetime(2026, 3, 15, 12, 0, tzinfo=dt.timezone.utc)
+    sql = access.EFFECTIVE_ACCESS_SQL.replace("2026-07-01 00:00:00+00", "2026-03-15 12:00:00+00")
+    problem = diff(catalog.effective_access(spark, tables_dir, at), duck(tables_dir), sql)
+    assert problem is None, problem
