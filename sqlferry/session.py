@@ -2,8 +2,9 @@
 
 Everything a job writes for itself (quarantine tables, staged files, stream
 checkpoints) goes under the shared folder named by ``spark.checkpoint.dir``.  On
-a cluster that setting points at shared storage.  Only when it is unset, as in a
-local session, a fresh temporary folder is created and set.
+a cluster that setting must point at shared storage, and a job fails clearly
+when it is missing.  Only in a local session without it is a fresh temporary
+folder created and set.
 """
 
 from __future__ import annotations
