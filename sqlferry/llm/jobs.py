@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.llm import decontaminate, line_dedup, line_quality, url_filter
+from sqlferry.llm import decontaminate, line_dedup, line_quality, ngram_join, toxicity, url_filter
+from sqlferry.llm.words import remainder
 from sqlferry.sources.tables import read_table
 
 # What the crawl allows or blocks whatever the classifier says.
@@ -21,6 +22,30 @@ URL_RULES = [
 ]
 
 
+TOXIC_AT = 0.7
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents outside the held-out third."""
+    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id")
+    return toxicity.fit(labelled.where(remainder(F.col("doc_id"), 3) != 1))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")))
+    return scored.select(
+        "row.doc_id", (remainder(F.col("row.doc_id"), 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_AT).cast("int").alias("predicted"),
+    )
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their five-word shingles, directly or through others."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     model = url_filter.fit(url_filter.labelled_urls(spark))
