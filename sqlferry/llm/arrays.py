@@ -110,8 +110,3 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
         yield row, Texts(_LOWER[data[offsets[row] : offsets[stop]]], offsets[row : stop + 1] - offsets[row])
         row = stop
 
-
-def distinct_per_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct values of each text's part of ``values``, and their bounds."""
-    parts = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    return (np.concatenate(parts) if parts else values[:0]), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)

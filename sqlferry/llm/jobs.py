@@ -5,11 +5,14 @@ Every job takes ``(spark, tables_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.llm import decontaminate, line_dedup, line_quality, ngram_join, toxicity, url_filter
+from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, mixing, ngram_join, token_store, toxicity, url_filter
 from sqlferry.llm.words import remainder
+from sqlferry.session import new_work_dir
 from sqlferry.sources.tables import read_table
 
 # What the crawl allows or blocks whatever the classifier says.
@@ -69,3 +72,29 @@ def judge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage's place."""
     return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into compressed shards, then describe every document from the files."""
+    return tokens_of(read_table(spark, tables_dir, "documents"))
+
+
+def tokens_of(docs: DataFrame) -> DataFrame:
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_work_dir(docs.sparkSession, "tokens")
+    token_store.write_tokens(docs, tokenizer, path)
+    return token_store.read_digests(docs.sparkSession, path)
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixed.groupBy("row.doc_id", "size", "source_size", "target").agg((F.col("size") * F.count("shard")).alias("taken"), F.collect_list("shard").alias("shards"))
+
+
+def name_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document, learned outside the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_mixture.fit(docs.where(remainder(F.col("doc_id"), 4) != 2))
+    named = language_mixture.predict(docs.select("doc_id", "text"), model)
+    return named.select("row.doc_id", (remainder(F.col("row.doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score", "languages")

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlferry.llm.arrays import Texts, distinct_per_text, mix, slices
+from sqlferry.llm.arrays import Texts, mix, slices
 from sqlferry.llm.graph import components
 from sqlferry.llm.vectors import sum_vectors
 from sqlferry.session import materialize
@@ -41,18 +41,18 @@ WORDS = 5
 PERCENT = 80
 COUNTERS = 1 << 18
 FRAGMENTS = 8
-NODE_BITS = 1 << 23
+BITS = 1 << 25  # of the bitmaps that tell which rows or shingles to fetch: 4 MB
 _U = np.uint64
 
 
 def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of every text, and their bounds."""
+    """Hashes of every text's shingles in order, repeats included, and their bounds."""
     words = texts.words()
     h, bounds = words.hashes(), words.bounds
     count = np.diff(bounds)
     total = np.zeros(len(h), _U)
-    for i in range(WORDS):
-        total[: len(h) - i] = mix(total[: len(h) - i] + h[i:] + _U(1)) if len(h) > i else total[:0]
+    for i in range(min(WORDS, len(h))):
+        total[: len(h) - i] = mix(total[: len(h) - i] + h[i:] + _U(1))
     whole = np.repeat(count >= WORDS, count) & (np.arange(len(h)) <= np.repeat(bounds[1:], count) - WORDS)
     for text in np.flatnonzero((count > 0) & (count < WORDS)):
         key = np.zeros(1, _U)
@@ -60,7 +60,7 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
             key = mix(key + word + _U(1))
         total[bounds[text]] = mix(key + _U(count[text]))[0]
         whole[bounds[text]] = True
-    return distinct_per_text(total[whole], np.concatenate([[0], np.cumsum(whole)])[bounds])
+    return total[whole], np.concatenate([[0], np.cumsum(whole)])[bounds]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -91,11 +91,15 @@ def cuts(counts: np.ndarray) -> np.ndarray:
 
 
 def ordered(texts: Texts, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every text's shingles as sortable keys (frequency level, hash) in global order; their bounds; the sets' ids."""
+    """Every text's distinct shingles as keys (frequency level, 48-bit hash) in global order; their bounds; the sets' ids."""
     h, bounds = shingles(texts)
     key = (level[(h & _U(COUNTERS - 1)).astype(np.int64)] << _U(48)) | (h >> _U(16))
     for a, b in zip(bounds[:-1], bounds[1:]):
         key[a:b].sort()
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    new[bounds[:-1][bounds[:-1] < len(key)]] = True
+    key, bounds = key[new], np.concatenate([[0], np.cumsum(new)])[bounds]
     sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(key), dtype=_U)])
     return key, bounds, mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(_U)).view(np.int64)
 
@@ -118,43 +122,59 @@ def _prefixes(level: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
             )
 
 
-def _fragments(level: np.ndarray, cut: np.ndarray, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The wanted nodes' shingles, one row per fragment that has any."""
-    for batch in batches:
-        for _, texts in slices(batch.column("text")):
-            key, bounds, node = ordered(texts, level)
-            slot = node.view(_U) % _U(NODE_BITS)
-            hit = (wanted[(slot >> _U(3)).astype(np.int64)] >> (slot & _U(7)).astype(np.uint8)) & 1
-            _, once = np.unique(node, return_index=True)
-            chosen = once[(hit[once] == 1) & (np.diff(bounds)[once] > 0)]
-            edges = [np.concatenate([[a], a + np.searchsorted(key[a:b], cut), [b]]) for a, b in zip(bounds[chosen], bounds[chosen + 1])]
-            if not edges:
-                continue
-            edges = np.array(edges)
-            first, last = edges[:, :-1].reshape(-1), edges[:, 1:].reshape(-1)
-            some = last > first
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.repeat(node[chosen], FRAGMENTS)[some]),
-                    pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(chosen))[some]),
-                    _lists(key, first[some], last[some]),
-                ],
-                ["node", "fragment", "part"],
-            )
+def _has(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
-def _node_bitmap(nodes: DataFrame) -> np.ndarray:
-    """Which nodes to fetch, as a bitmap of fixed size; further nodes that share a bit do no harm."""
+def _bitmap(df: DataFrame, column: str) -> np.ndarray:
+    """The values of ``column``, modulo ``BITS``, as a bitmap of fixed size.
+
+    Values that share a bit are fetched too and fall out in the next join.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        bits = np.zeros(NODE_BITS, np.uint8)
+        bits = np.zeros(BITS, np.uint8)
         for batch in batches:
-            bits[(np.asarray(batch.column("node")).view(_U) % _U(NODE_BITS)).astype(np.int64)] = 1
+            bits[np.asarray(batch.column("slot"))] = 1
         return np.packbits(bits, bitorder="little").view(np.int64)
 
-    # Nodes that share a bit go to one task, so adding up the tasks' bitmaps joins them.
-    placed = nodes.select("node").distinct().repartition(F.pmod("node", F.lit(NODE_BITS)))
-    return sum_vectors(placed, count, NODE_BITS // 64).view(np.uint8)
+    # Equal slots go to one task, so adding up the tasks' bitmaps joins them.
+    slots = df.select(F.pmod(column, F.lit(BITS)).alias("slot")).distinct()
+    return sum_vectors(slots, count, BITS // 64).view(np.uint8)
+
+
+def _shared_places(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Explode the prefixes, but only at shingles marked in ``shared``."""
+    for batch in batches:
+        prefix = batch.column("prefix")
+        bounds, key = np.asarray(prefix.offsets), np.asarray(prefix.values)
+        length = np.diff(bounds)
+        owner = np.repeat(np.arange(len(length)), length)
+        key = key[bounds[0] : bounds[-1]]
+        at = np.flatnonzero(_has(shared, key & (BITS - 1)))
+        own = owner[at]
+        columns = [batch.column("node").take(pa.array(own)), batch.column("n").take(pa.array(own)), pa.array((at + bounds[0] - bounds[own]).astype(np.int32)), pa.array(key[at])]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "n", "i", "shingle"])
+
+
+def _fragments(level: np.ndarray, cut: np.ndarray, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of the wanted rows, one row per fragment that has any."""
+    for batch in batches:
+        hit = _has(wanted, np.asarray(batch.column("slot")))
+        for _, texts in slices(batch.column("text").filter(pa.array(hit))):
+            key, bounds, node = ordered(texts, level)
+            full = np.flatnonzero(np.diff(bounds))
+            if not len(full):
+                continue
+            edges = np.array([np.concatenate([[a], a + np.searchsorted(key[a:b], cut), [b]]) for a, b in zip(bounds[full], bounds[full + 1])])
+            first, last = edges[:, :-1].reshape(-1), edges[:, 1:].reshape(-1)
+            some = last > first
+            columns = [
+                pa.array(np.repeat(node[full], FRAGMENTS)[some]),
+                pa.array(np.tile(np.arange(FRAGMENTS, dtype=np.int32), len(full))[some]),
+                _lists(key, first[some], last[some]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "fragment", "part"])
 
 
 def _enough(a: str, b: str) -> str:
@@ -176,6 +196,7 @@ def _links(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable over links) for every row."""
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS)).alias("slot")
     counts = sum_vectors(rows.select("text"), _count, COUNTERS)
     level = levels(counts)
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -187,16 +208,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .where("low <> high").select("shingle", "centre"),
         "shared-shingles",
     )
+    shared = _bitmap(met, "shingle")
+    places = sets.where("n > 0").select("node", "n", "prefix").mapInArrow(partial(_shared_places, shared), "node bigint, n bigint, i int, shingle bigint")
     members = materialize(places.join(met, "shingle").distinct(), "shared-places")
-    parts = materialize(
-        rows.select("text").mapInArrow(partial(_fragments, level, cuts(counts), _node_bitmap(members)), "node bigint, fragment int, part array<bigint>")
-        .dropDuplicates(["node", "fragment"]),
-        "fragments",
-    )
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Compare ``pairs``; only one text of each of their nodes is read into shingles again."""
+        pairs = materialize(pairs.distinct(), "pairs")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        one = sets.select("node", slot).join(nodes, "node").groupBy("node").agg(F.min("slot").alias("slot"))
+        fetch = partial(_fragments, level, cuts(counts), _bitmap(one, "slot"))
+        parts = rows.select("text", slot).mapInArrow(fetch, "node bigint, fragment int, part array<bigint>")
+        parts = materialize(parts.join(nodes, "node", "left_semi").dropDuplicates(["node", "fragment"]), "fragments")
+        return materialize(_links(pairs, parts), "links")
 
     first = members.selectExpr("struct(node, n, i) AS x", "centre AS y").where("x.node <> y.node").where(_enough("x", "y"))
-    pairs = first.selectExpr("x.node AS a", "y.node AS b", "x.n AS n_a", "y.n AS n_b").distinct()
-    links = materialize(_links(pairs, parts), "links")
+    links = linked(first.selectExpr("x.node AS a", "y.node AS b", "x.n AS n_a", "y.n AS n_b"))
 
     roots = components(links)
     placed = materialize(
@@ -211,9 +238,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rest = (
         x.join(y, F.expr("x.shingle = y.shingle AND x.root <> y.root AND " + _enough("x", "y")))
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b", "if(x.node < y.node, x.n, y.n) AS n_a", "if(x.node < y.node, y.n, x.n) AS n_b")
-        .distinct()
     )
-    more = materialize(_links(rest, parts), "links")
+    more = linked(rest)
     if not more.isEmpty():
         roots = components(links.union(more))
 
