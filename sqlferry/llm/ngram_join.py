@@ -9,6 +9,7 @@ A passage or a group of copies may hold a third of all documents, so pairs are n
 within a group that already hangs together:
 
 * documents with equal sets are one node from the start;
+* pairs whose short signatures already differ too much are passed over;
 * every node that meets others at a shingle is first compared with one of them, the one with the
   fewest rarer shingles, which among edited copies is the least edited;
 * the links found so far are joined to components, and then only nodes of different components
@@ -104,6 +105,17 @@ def ordered(texts: Texts, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return key, bounds, mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(_U)).view(np.int64)
 
 
+def signatures(key: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """1024 bits per set: whether an odd number of its shingles falls on the bit.
+
+    Two sets differ in at least as many shingles as their signatures do in bits.
+    """
+    n = len(bounds) - 1
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    odd = np.bincount(owner * 1024 + (mix(key) & _U(1023)).astype(np.int64), minlength=n * 1024).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _lists(key: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
     length = last - first
     at = np.repeat(first - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
@@ -117,8 +129,9 @@ def _prefixes(level: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
             n = np.diff(bounds)
             prefix = np.where(n > 0, n - (PERCENT * n + 99) // 100 + 1, 0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, len(texts)), pa.array(node, mask=n == 0), pa.array(n), _lists(key, bounds[:-1], bounds[:-1] + prefix)],
-                ["doc_id", "node", "n", "prefix"],
+                [batch.column("doc_id").slice(row, len(texts)), pa.array(node, mask=n == 0), pa.array(n), _lists(key, bounds[:-1], bounds[:-1] + prefix),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * 16, pa.int32()), pa.array(signatures(key, bounds)))],
+                ["doc_id", "node", "n", "prefix", "signature"],
             )
 
 
@@ -153,8 +166,10 @@ def _shared_places(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         key = key[bounds[0] : bounds[-1]]
         at = np.flatnonzero(_has(shared, key & (BITS - 1)))
         own = owner[at]
-        columns = [batch.column("node").take(pa.array(own)), batch.column("n").take(pa.array(own)), pa.array((at + bounds[0] - bounds[own]).astype(np.int32)), pa.array(key[at])]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "n", "i", "shingle"])
+        i = (at + bounds[0] - bounds[own]).astype(np.int32)
+        before = pa.array(key[np.maximum(at - 1, 0)], mask=i == 0)
+        columns = [batch.column("node").take(pa.array(own)), batch.column("n").take(pa.array(own)), pa.array(i), pa.array(key[at]), before]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "n", "i", "shingle", "before"])
 
 
 def _fragments(level: np.ndarray, cut: np.ndarray, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +215,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     counts = sum_vectors(rows.select("text"), _count, COUNTERS)
     level = levels(counts)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    sets = materialize(rows.mapInArrow(partial(_prefixes, level), f"doc_id {id_type}, node bigint, n bigint, prefix array<bigint>"), "shingle-sets")
+    sets = materialize(rows.mapInArrow(partial(_prefixes, level), f"doc_id {id_type}, node bigint, n bigint, prefix array<bigint>, signature array<bigint>"), "shingle-sets")
 
     places = sets.where("n > 0").select("node", "n", F.posexplode("prefix").alias("i", "shingle"))
     met = materialize(
@@ -209,12 +224,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         "shared-shingles",
     )
     shared = _bitmap(met, "shingle")
-    places = sets.where("n > 0").select("node", "n", "prefix").mapInArrow(partial(_shared_places, shared), "node bigint, n bigint, i int, shingle bigint")
+    places = sets.where("n > 0").select("node", "n", "prefix").mapInArrow(partial(_shared_places, shared), "node bigint, n bigint, i int, shingle bigint, before bigint")
     members = materialize(places.join(met, "shingle").distinct(), "shared-places")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Compare ``pairs``; only one text of each of their nodes is read into shingles again."""
-        pairs = materialize(pairs.distinct(), "pairs")
+        # Signatures are much shorter than sets and rule most pairs out.
+        apart = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+        short = sets.groupBy("node").agg(F.min("signature").alias("signature"))
+        pairs = (
+            pairs.distinct()
+            .join(short.select(F.col("node").alias("a"), F.col("signature").alias("signature_a")), "a")
+            .join(short.select(F.col("node").alias("b"), F.col("signature").alias("signature_b")), "b")
+            .where((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("n_a") + F.col("n_b")))
+            .select("a", "b", "n_a", "n_b")
+        )
+        pairs = materialize(pairs, "pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         one = sets.select("node", slot).join(nodes, "node").groupBy("node").agg(F.min("slot").alias("slot"))
         fetch = partial(_fragments, level, cuts(counts), _bitmap(one, "slot"))
@@ -234,9 +259,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     x = placed.join(split, "shingle").where("root <> low").drop("low").alias("x")
     y = placed.join(split.select("shingle"), "shingle").alias("y")
-    # Of two nodes outside the group's lowest component, the pair is listed from both ends; one is enough.
+    # Nodes that meet here and also right before this shingle were listed there.
+    news = "(x.before IS NULL OR y.before IS NULL OR x.before <> y.before)"
     rest = (
-        x.join(y, F.expr("x.shingle = y.shingle AND x.root <> y.root AND " + _enough("x", "y")))
+        x.join(y, F.expr(f"x.shingle = y.shingle AND x.root <> y.root AND {news} AND " + _enough("x", "y")))
         .selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b", "if(x.node < y.node, x.n, y.n) AS n_a", "if(x.node < y.node, y.n, x.n) AS n_b")
     )
     more = linked(rest)
