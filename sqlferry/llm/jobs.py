@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, mixing, ngram_join, token_store, toxicity, url_filter
+from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, mixing, ngram_join, pitman_yor, token_store, toxicity, url_filter
 from sqlferry.llm.words import remainder
 from sqlferry.session import new_work_dir
 from sqlferry.sources.tables import read_table
@@ -98,3 +98,11 @@ def name_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_mixture.fit(docs.where(remainder(F.col("doc_id"), 4) != 2))
     named = language_mixture.predict(docs.select("doc_id", "text"), model)
     return named.select("row.doc_id", (remainder(F.col("row.doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned outside the held-out seventh."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model, counts = pitman_yor.fit(docs.where(remainder(F.col("doc_id"), 7) != 2))
+    scored = pitman_yor.score(docs, model, counts)
+    return scored.select("doc_id", (remainder(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
