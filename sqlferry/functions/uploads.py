@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An upload time is one to eighteen ASCII digits, so it always fits a BIGINT.
-EPOCH_PATTERN = r"^[0-9]{1,18}$"
+EPOCH_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def segment(key: Column) -> Column:

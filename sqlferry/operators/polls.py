@@ -115,7 +115,7 @@ def error_class(message: Column) -> Column:
     """Upper-case code before the first ':' of an error message, else 'OTHER'."""
     head = F.substring_index(message, ":", 1)
     return F.when(
-        message.contains(":") & head.rlike(r"^[A-Z0-9_]+$"), head
+        message.contains(":") & head.rlike(r"^[A-Z0-9_]+\z"), head
     ).otherwise(F.lit("OTHER"))
 
 
@@ -169,7 +169,7 @@ def retry_budget_exhaustion(runs: DataFrame, polls: DataFrame) -> DataFrame:
         .select(
             "retry",
             "delay",
-            (F.lit(FIRST_WAIT_S) + F.col("retry") * F.col("delay")).cast("int").alias("budget_s"),
+            (F.lit(FIRST_WAIT_S) + F.col("retry").cast("bigint") * F.col("delay")).try_cast("int").alias("budget_s"),
             "queries",
             "gave_up",
             "failed",
@@ -344,7 +344,7 @@ FROM polls_once GROUP BY 1, 2"""
 
 RETRY_BUDGET_EXHAUSTION_SQL = f"""WITH {POLL_SUMMARY_CTE},
 args AS ({RESOLVE_JOB_ARGUMENTS_SQL})
-SELECT a.retry, a.delay, CAST(20 + a.retry * a.delay AS INTEGER) AS budget_s, count(*) AS queries,
+SELECT a.retry, a.delay, TRY_CAST(20 + CAST(a.retry AS BIGINT) * a.delay AS INTEGER) AS budget_s, count(*) AS queries,
        count(*) FILTER (WHERE s.final_status IN ('RUNNING', 'QUEUED')) AS gave_up,
        count(*) FILTER (WHERE s.final_status = 'FAILED') AS failed,
        count(*) FILTER (WHERE s.final_status IN ('RUNNING', 'QUEUED')) / count(*) AS give_up_rate

@@ -30,9 +30,10 @@ SQL_SEMI_ANTI = """SELECT c_custkey FROM customer
 WHERE EXISTS (SELECT 1 FROM orders WHERE o_custkey = c_custkey)
   AND NOT EXISTS (SELECT 1 FROM orders WHERE o_custkey = c_custkey AND o_orderstatus = 'P')"""
 
-# Rollup with subtotals and a grand total.
+# Rollup with subtotals and a grand total, which an empty table has too.
 SQL_ROLLUP = """SELECT l_returnflag, l_linestatus, count(*) AS n, count(DISTINCT l_partkey) AS parts
-FROM lineitem GROUP BY ROLLUP (l_returnflag, l_linestatus)"""
+FROM lineitem GROUP BY ROLLUP (l_returnflag, l_linestatus)
+UNION ALL SELECT NULL, NULL, 0, 0 WHERE NOT EXISTS (SELECT 1 FROM lineitem)"""
 
 # Per-user sequence number, previous event type and three-event running maximum;
 # events without a time come last, the same on every engine.

@@ -20,8 +20,6 @@ from sqlferry.functions.sqltext import referenced_tables
 from sqlferry.operators.runs import requests, resolve_all_requests
 from sqlferry.sources.tables import LAKE_TABLES, read_table
 
-MAX_STEPS = 64
-
 
 def table_refs(uploads: DataFrame, lake_tables: tuple[str, ...] = LAKE_TABLES) -> DataFrame:
     """One row per stored file and table name it reads, with the kind of name."""
@@ -82,7 +80,9 @@ def closure(spark: SparkSession, edges: DataFrame, starts: DataFrame) -> DataFra
     edges = materialize(edges, "lineage-edges")
     reach = starts.select(F.col("node").alias("start"), F.col("node").alias("upstream"), F.lit(0).alias("depth"))
     frontier = reach
-    for step in range(1, MAX_STEPS + 1):
+    step = 0
+    while True:
+        step += 1
         nxt = (
             frontier.join(edges.withColumnRenamed("upstream", "_up"), frontier.upstream == edges.node)
             .select("start", F.col("_up").alias("upstream"), F.lit(step).alias("depth"))
@@ -109,7 +109,7 @@ def dataset_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     reach = closure(spark, edges, outputs)
     kind = F.substring_index("upstream", ":", 1)
     return reach.select(
-        F.substring(F.col("start"), len("dataset:") + 1, 1 << 20).alias("output_dataset"),
+        F.substr("start", F.lit(len("dataset:") + 1)).alias("output_dataset"),
         kind.alias("upstream_kind"),
         F.expr("substring(upstream, length(substring_index(upstream, ':', 1)) + 2)").alias("upstream"),
         F.col("depth").cast("int").alias("depth"),

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from sqlferry.functions import text as T
 from sqlferry.operators import datasets as D
-from sqlferry.operators import runs as R
 from sqlferry.operators import uploads as U
 from sqlferry.operators.convert import as_name_value_rows, preview, stringify_columns
-from sqlferry.operators.sql import run_sql
+from sqlferry.operators.sql import is_query_fault, run_sql
 from sqlferry.plans import acceptance as A
 from sqlferry.plans.stored_query import run_stored_query as run_job
 from sqlferry.session import new_work_dir
@@ -134,66 +133,32 @@ def skip_if_empty_orders(
     )
 
 
-def _runnable_requests(spark: SparkSession, tables_dir: str, k: int = 20) -> list[tuple[str, str, str]]:
-    """The ``k`` most requested (dataset, file) pairs whose picked file decodes,
-    with the picked text: one scan of the listing brings ``k`` texts."""
-    runs = read_table(spark, tables_dir, "job_runs")
-    uploads = read_table(spark, tables_dir, "sql_uploads")
-    picked = R.resolve_all_requests(runs, uploads).where(F.col("object_key").isNotNull())
-    reqs = R.requests(runs).select("run_id", "sql_dataset", "file_name")
-    top = (
-        reqs.join(picked, "run_id")
-        .groupBy("sql_dataset", "file_name", "object_key")
-        .agg(F.count(F.lit(1)).alias("runs"))
-    )
-    texts = U.read_stored_queries(uploads).where(F.col("status") == "ok").select(
-        F.col("path").alias("object_key"), "sql_text"
-    )
-    ranked = (
-        top.join(texts, "object_key")
-        .orderBy(F.desc("runs"), "sql_dataset", "file_name")
-        .limit(k)
-        .collect()
-    )
-    return [(r["sql_dataset"], r["file_name"], r["sql_text"]) for r in ranked]
+# A stored file that analysts run every day.
+DAILY_DATASET, DAILY_FILE = "sqlstore:adhoc", "daily_events.sql"
 
 
-def _first_runnable(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """The most requested stored file that runs and returns rows (else one that runs)."""
-    fallback = None
-    for ref, name, text in _runnable_requests(spark, tables_dir):
-        try:
-            df = run_sql(spark, text)
-        except Exception:
-            continue
-        if fallback is None:
-            fallback = (ref, name)
-        if not df.isEmpty():
-            return ref, name
-    if fallback is None:
-        raise U.QueryNotFound("no requested stored file holds a runnable query")
-    return fallback
-
-
-def run_stored_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The job on the most requested runnable stored file; the output dataset read back."""
+def run_stored_query(
+    spark: SparkSession, tables_dir: str, sql_dataset: str = DAILY_DATASET, file_name: str = DAILY_FILE,
+    output_dataset: str = DEMO_OUTPUT, user: str = DEMO_USER,
+) -> DataFrame:
+    """The job on one stored file, into a fresh output root; the output dataset read back."""
     _lake(spark, tables_dir)
-    ref, name = _first_runnable(spark, tables_dir)
     root = new_work_dir(spark, "datasets")
-    uploads = read_table(spark, tables_dir, "sql_uploads")
-    run_job(spark, uploads, ref, name, root, DEMO_OUTPUT, DEMO_USER)
-    return D.read_dataset(spark, root, DEMO_OUTPUT).select("column_names", "row_values")
+    run_job(spark, read_table(spark, tables_dir, "sql_uploads"), sql_dataset, file_name, root, output_dataset, user)
+    return D.read_dataset(spark, root, output_dataset).select("column_names", "row_values")
 
 
-def reload_stored_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reload_stored_query(
+    spark: SparkSession, tables_dir: str, sql_dataset: str = DAILY_DATASET, file_name: str = DAILY_FILE,
+    output_dataset: str = DEMO_OUTPUT, user: str = DEMO_USER,
+) -> DataFrame:
     """The job in full-reload mode over a dataset that already holds another user's rows."""
     _lake(spark, tables_dir)
-    ref, name = _first_runnable(spark, tables_dir)
     root = new_work_dir(spark, "datasets")
     uploads = read_table(spark, tables_dir, "sql_uploads")
-    run_job(spark, uploads, ref, name, root, DEMO_OUTPUT, "earlier_user")
-    run_job(spark, uploads, ref, name, root, DEMO_OUTPUT, DEMO_USER, full_reload=True)
-    return D.read_dataset(spark, root, DEMO_OUTPUT).select("column_names", "row_values")
+    run_job(spark, uploads, sql_dataset, file_name, root, output_dataset, "earlier_user")
+    run_job(spark, uploads, sql_dataset, file_name, root, output_dataset, user, full_reload=True)
+    return D.read_dataset(spark, root, output_dataset).select("column_names", "row_values")
 
 
 def dry_run_texts(spark: SparkSession, texts: list[tuple[str, str]]) -> list[tuple[str, str, int | None]]:
@@ -207,7 +172,9 @@ def dry_run_texts(spark: SparkSession, texts: list[tuple[str, str]]) -> list[tup
         digest, text = item
         try:
             return digest, "ok", run_sql(spark, text).count()
-        except Exception:
+        except Exception as error:
+            if not is_query_fault(error):
+                raise
             return digest, "failed", None
 
     with ThreadPoolExecutor(max_workers=TEXT_PARALLELISM) as pool:

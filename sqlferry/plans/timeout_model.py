@@ -62,8 +62,8 @@ def examples(runs: DataFrame, uploads: DataFrame, polls: DataFrame) -> DataFrame
         "run_id",
         "query_id",
         "submitted_at",
-        (F.lit(20) + F.col("retry") * F.col("delay")).cast("double").alias("budget_s"),
-        F.log1p(F.lit(20) + F.col("retry") * F.col("delay")).alias("log_budget"),
+        (F.lit(20) + F.col("retry").cast("bigint") * F.col("delay")).cast("double").alias("budget_s"),
+        F.log1p(F.lit(20) + F.col("retry").cast("bigint") * F.col("delay")).alias("log_budget"),
         F.col("retry").cast("double").alias("retry"),
         F.col("delay").cast("double").alias("delay"),
         (F.col("target") == "warehouse").cast("double").alias("warehouse"),

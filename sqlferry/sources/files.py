@@ -36,19 +36,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(f.fs.exists(f.root)) and bool(f.fs.getFileStatus(f.root).isDirectory())
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """Visible files directly inside ``folder`` (Spark's markers and hidden files skipped)."""
-    f = _FS(spark, folder)
-    if not f.fs.exists(f.root):
-        return []
-    out = []
-    for st in f.fs.listStatus(f.root):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
-            out.append(st.getPath().toString())
-    return sorted(out)
-
-
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     f = _FS(spark, folder)
     if not f.fs.exists(f.root):
@@ -56,17 +43,6 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().toString() for st in f.fs.listStatus(f.root) if st.isDirectory())
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path``."""
-    f = _FS(spark, path)
-    return int(f.fs.getContentSummary(f.root).getLength()) if f.fs.exists(f.root) else 0
-
-
-def make_dirs(spark: SparkSession, folder: str) -> None:
-    f = _FS(spark, folder)
-    f.fs.mkdirs(f.root)
-
-
 def move(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``; False (and nothing changed) when ``dst`` exists."""
     f = _FS(spark, src)

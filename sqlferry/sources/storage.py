@@ -37,7 +37,7 @@ def upload_listing(spark: SparkSession, root: str, ref: str | None = None) -> Da
     # The path column is a URI; the key is what follows the root folder.
     root_uri = F.regexp_extract(F.col("path"), r"^(.*?)" + re.escape(base.lstrip("/")) + "/", 0)
     return files.select(
-        F.substring(F.col("path"), F.length(root_uri) + 1, 1 << 30).alias("object_key"),
+        F.substr(F.col("path"), F.length(root_uri) + 1).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
         F.concat(F.lit('"'), F.md5("content"), F.lit('"')).alias("etag"),
