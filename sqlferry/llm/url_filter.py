@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.llm.words import ascii_lower, carry_row
+from sqlferry.llm.words import ascii_lower, carry_row, let
 
 # Example addresses by topic, written for this table: what a crawl for prose should
 # skip, and ordinary sites.  Hosts are reserved example names.
@@ -110,7 +110,8 @@ def fit(labelled: DataFrame, sizes: tuple[int, ...] = (3, 4, 5), buckets: int =
         F.col("blocked").cast("double").alias("label"), host(F.col("url")).alias("host"), path(F.col("url")).alias("path")
     )
     df = _features(df, sizes, buckets)
-    dense = F.transform(F.sequence(F.lit(0), F.lit(buckets - 1)), lambda i: F.array_contains("grams", i).cast("double"))
+    every = F.sequence(F.lit(0), F.lit(buckets - 1))
+    dense = let(F.col("grams"), lambda g: F.transform(every, lambda i: F.array_contains(g, i).cast("double")))
     df = df.select("label", array_to_vector(dense).alias("features")).persist()
     model = LogisticRegression(regParam=penalty, maxIter=60, standardization=False).fit(df)
     df.unpersist()
