@@ -34,8 +34,10 @@ SIZES = (4, 5, 6)
 _U = np.uint64
 
 
-def features(texts: Texts, buckets: int = BUCKETS, sizes: tuple[int, ...] = SIZES) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct feature buckets of every text, and their bounds.
+def features(
+    texts: Texts, buckets: int = BUCKETS, sizes: tuple[int, ...] = SIZES, used: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct feature buckets of every text, and their bounds; only those marked in ``used`` if it is given.
 
     N-grams are byte n-grams that start anywhere in a word or at the space before it and do not go past its end.
     """
@@ -56,10 +58,15 @@ def features(texts: Texts, buckets: int = BUCKETS, sizes: tuple[int, ...] = SIZE
         key[: n + 1 - i] = (key[: n + 1 - i] << _U(8)) | code[i:]
         if i + 1 in sizes:
             at = np.flatnonzero(np.arange(1, n + 2 - (i + 1)) + i < until[1 : n + 2 - (i + 1)]) + 1
-            packed.append((mix(key[at] + _U(i + 1)) % _U(buckets)).astype(np.int64))
+            bucket = (mix(key[at] + _U(i + 1)) % _U(buckets)).astype(np.int64)
+            if used is not None:
+                told = used[bucket]
+                at, bucket = at[told], bucket[told]
+            packed.append(bucket)
             whose.append(owner[at - 1])
     value, whose = np.concatenate(packed), np.concatenate(whose)
-    both = np.unique(whose * buckets + value)
+    both = np.sort(whose * buckets + value)
+    both = both[np.diff(both, prepend=-1) != 0]
     return both % buckets, np.searchsorted(both, np.arange(len(texts) + 1) * buckets)
 
 
@@ -90,7 +97,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, texts: Texts) -> np.ndarray:
-        value, bounds = features(texts)
+        value, bounds = features(texts, used=self.weights != 0)
         total = np.concatenate([[0.0], np.cumsum(self.weights[value], dtype=np.float64)])
         return 1 / (1 + np.exp(-np.clip(total[bounds[1:]] - total[bounds[:-1]] + self.intercept, -40, 40)))
 
