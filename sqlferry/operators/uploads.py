@@ -88,20 +88,23 @@ def find_stored_query(uploads: DataFrame, ref: str, file_name: str) -> DataFrame
     )
 
 
-def fetch_sql_text(uploads: DataFrame, ref: str, file_name: str) -> tuple[str, str]:
+def fetch_sql_text(uploads: DataFrame, ref: str, file_name: str, pick: str = "first") -> tuple[str, str]:
     """Bring the one picked SQL text to the driver: ``(path, text)``.
 
-    Raises :class:`QueryNotFound` when no file matches or the text is blank, and
-    :class:`NotUtf8` when the picked body does not decode.
+    ``pick="first"`` takes the smallest key, ``pick="latest"`` the newest upload (largest epoch,
+    then largest key; keys without an epoch come last).  Raises :class:`QueryNotFound` when no
+    file matches or the text is blank, and :class:`NotUtf8` when the picked body does not decode.
     """
+    if pick not in ("first", "latest"):
+        raise ValueError(f"pick must be 'first' or 'latest', not {pick!r}")
+    key = F.col("object_key")
+    newest = [F.desc_nulls_last("epoch"), F.desc("object_key")]
     winner = (
         candidates(uploads, ref, file_name)
-        .select(
-            "object_key",
-            T.decode_utf8(F.col("body")).alias("sql_text"),
-        )
-        .orderBy("object_key")
+        .select("object_key", "body", U.epoch_of(F.get(U.pieces(key), 2)).alias("epoch"))
+        .orderBy(*(newest if pick == "latest" else [key]))
         .limit(1)
+        .select("object_key", T.decode_utf8(F.col("body")).alias("sql_text"))
         .collect()
     )
     if not winner:

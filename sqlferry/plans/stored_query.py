@@ -45,17 +45,19 @@ def run_stored_query(
     warehouse: Warehouse | None = None,
     full_reload: bool = False,
     legacy: bool = False,
+    pick: str = "first",
     **write_options,
 ) -> D.RunResult:
     """Look up, run, stringify and write one stored query.
 
+    ``pick`` chooses among uploads of the same name: the first in key order or the latest.
     Raises ``InvalidDatasetRef`` for a malformed reference, ``QueryNotFound`` when
     the file is missing or blank, ``NotUtf8`` when it does not decode, and
     Spark's own exception when the query or the write fails.
     """
     parse_dataset_ref(sql_dataset)
     parse_dataset_ref(output_dataset)
-    _, text = fetch_sql_text(uploads, sql_dataset, file_name)
+    _, text = fetch_sql_text(uploads, sql_dataset, file_name, pick)
     if warehouse is None:
         result = run_sql(spark, text)
     else:

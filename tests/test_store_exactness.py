@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sqlferry.operators import datasets as D
 from sqlferry.operators.sql import NotAQuery, prepare_sql, run_sql
-from sqlferry.plans import acceptance, lineage, recorded_jobs
+from sqlferry.plans import acceptance, landing, lineage, recorded_jobs
 from sqlferry.sources import files
 
 
@@ -78,3 +78,21 @@ def test_users_that_cannot_name_a_folder_do_not_run(spark, sf):
     for user in ("../../esc", "..", " ", "a/b"):
         plan = recorded_jobs.plan_runs(runs.withColumn("user_id", F.lit(user)), uploads)
         assert {r.outcome for r in plan.collect()} == {"invalid_arguments"}
+
+
+def test_replayed_datasets_hold_what_the_outcomes_report(spark, data_dir):
+    small = f"{data_dir}/sf0.001"
+    outcomes = recorded_jobs.run_recorded_jobs(spark, small).where("outcome = 'written'")
+    parts = F.split("output_path", "/")
+    reported = outcomes.groupBy(F.concat_ws(":", parts[0], parts[1]).alias("d"), parts[2].alias("u")).agg(F.sum("rows_written").alias("n"))
+    held = recorded_jobs.replayed_dataset_contents(spark, small).groupBy("output_dataset", "user").count()
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, reported.collect())) != []
+
+
+def test_landed_datasets_hold_the_landed_rows(spark, data_dir):
+    small = f"{data_dir}/sf0.001"
+    columns = ["output_dataset", "column_names", "row_values"]
+    landed = landing.land_exported_results(spark, small).select(columns)
+    held = landing.landed_dataset_contents(spark, small).select(columns)
+    assert landed.count() > 0
+    assert landed.exceptAll(held).isEmpty() and held.exceptAll(landed).isEmpty()

@@ -148,3 +148,13 @@ def test_warehouse_target_reads_in_ranges(spark, sf, uploads, scratch, monkeypat
     url, table, column, lower, upper, parts = calls[0]
     assert table == "(SELECT n_name, n_regionkey FROM nation) stored_query"
     assert (column, lower, upper, parts) == ("n_regionkey", 0, 5, 4)
+
+
+def test_job_can_take_the_latest_upload(spark):
+    # Made up for the test: two uploads of one name, the newer with the larger epoch but the smaller key.
+    rows = [("d/s/a_x_200_q.sql", bytearray(b"SELECT 2")), ("d/s/b_x_100_q.sql", bytearray(b"SELECT 1")), ("d/s/c_x_old_q.sql", bytearray(b"\xff"))]
+    uploads = spark.createDataFrame(rows[::-1], "object_key string, body binary")
+    assert U.fetch_sql_text(uploads, "d:s", "q.sql", pick="latest") == ("d/s/a_x_200_q.sql", "SELECT 2")
+    later = spark.createDataFrame([*rows, ("d/s/d_x_300_q.sql", bytearray(b"SELECT 3"))], "object_key string, body binary")
+    assert U.fetch_sql_text(later, "d:s", "q.sql", pick="latest")[1] == "SELECT 3"
+    assert U.fetch_sql_text(later, "d:s", "q.sql")[1] == "SELECT 2"
