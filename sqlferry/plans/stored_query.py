@@ -51,6 +51,7 @@ def run_stored_query(
     """Look up, run, stringify and write one stored query.
 
     ``pick`` chooses among uploads of the same name: the first in key order or the latest.
+    With ``preview_rows=n`` the outcome carries the first rows written.
     Raises ``InvalidDatasetRef`` for a malformed reference, ``QueryNotFound`` when
     the file is missing or blank, ``NotUtf8`` when it does not decode, and
     Spark's own exception when the query or the write fails.

@@ -1,6 +1,7 @@
 """Predicting whether a run's query will outlast its polling budget.
 
-Every run with a submitted query becomes one example.  Features come from the
+Every run with valid budget settings gets a probability; those with a submitted query are the
+examples to learn from, the others have no label (split ``new``).  Features come from the
 run's arguments (polling budget, target, hour of submission) and from the
 stored SQL text the job would pick (size, joins, grouping, windows, ordering,
 literal lists); budget and sizes enter on a log scale.  The label is whether the job gave up on the query while it was
@@ -46,14 +47,14 @@ def text_features(uploads: DataFrame) -> DataFrame:
 
 
 def examples(runs: DataFrame, uploads: DataFrame, polls: DataFrame) -> DataFrame:
-    """One labelled example per submitted query of a run with valid budget settings."""
+    """One row per run with valid budget settings and query it submitted, if any; ``label`` is NULL without one."""
     args = resolve_job_arguments(runs).where(F.col("retry").isNotNull() & F.col("delay").isNotNull())
     submitted = runs.dropDuplicates(["run_id"]).select("run_id", "submitted_at")
     picked = resolve_all_requests(runs, uploads).select("run_id", "object_key")
     queries = query_summary(polls).select("query_id", "run_id", F.col("final.status").alias("status"))
     joined = (
-        queries.join(args, "run_id")
-        .join(submitted, "run_id")
+        args.join(submitted, "run_id")
+        .join(queries, "run_id", "left")
         .join(picked, "run_id", "left")
         .join(text_features(uploads), "object_key", "left")
     )
@@ -69,18 +70,19 @@ def examples(runs: DataFrame, uploads: DataFrame, polls: DataFrame) -> DataFrame
         (F.col("target") == "warehouse").cast("double").alias("warehouse"),
         F.hour("submitted_at").cast("double").alias("hour"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in text_cols],
-        F.coalesce(F.col("status").isin(*WAITING_STATES), F.lit(False)).cast("double").alias("label"),
+        F.when(F.col("query_id").isNotNull(), F.coalesce(F.col("status").isin(*WAITING_STATES), F.lit(False)).cast("double")).alias("label"),
     )
 
 
 def split_by_time(data: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Mark the earliest ``fraction`` of examples by submission time as training."""
-    cut = data.select(F.percentile_approx(F.unix_micros("submitted_at"), fraction, 10_000).alias("c")).first()["c"]
-    return data.withColumn("split", F.when(F.unix_micros("submitted_at") <= F.lit(cut), "train").otherwise("test"))
+    """Mark the earliest ``fraction`` of labelled rows by submission time as training."""
+    cut = data.where("label IS NOT NULL").select(F.percentile_approx(F.unix_micros("submitted_at"), fraction, 10_000).alias("c")).first()["c"]
+    early = F.unix_micros("submitted_at") <= F.lit(cut)
+    return data.withColumn("split", F.when(F.col("label").isNull(), "new").when(early, "train").otherwise("test"))
 
 
 def train_and_predict(data: DataFrame) -> DataFrame:
-    """Fit on the training split; score every example with the fitted coefficients.
+    """Fit on the training split; score every row with the fitted coefficients.
 
     The fitted model is applied as a column expression (a logistic function of
     a weighted sum), so scoring runs in generated code without a model object

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from sqlferry.functions.sqltext import referenced_tables
+from sqlferry.operators.runs import resolve_job_arguments
 from sqlferry.plans import lineage, timeout_model
+from sqlferry.sources.tables import read_table
 
 
 def test_referenced_tables_skip_comments_literals_and_ctes(spark):
@@ -14,6 +16,12 @@ def test_referenced_tables_skip_comments_literals_and_ctes(spark):
         ("/* join x */ SELECT count(*) FROM lake.events", ["lake.events"]),
         ("SELECT * FROM orders o, customer AS c, (SELECT 1) s WHERE o_custkey = c_custkey", ["orders", "customer"]),
         ("SELECT * FROM part\nWHERE p_size IN (SELECT s_suppkey FROM supplier)", ["part", "supplier"]),
+        ("SELECT * FROM (SELECT * FROM part) p, supplier", ["part", "supplier"]),
+        ("SELECT * FROM `orders`, `lake`.`my events` e", ["orders", "lake.my events"]),
+        ("SELECT '--' AS x FROM nation", ["nation"]),
+        ("SELECT extract(HOUR FROM ts), a IS DISTINCT FROM b FROM events", ["events"]),
+        ("SELECT * FROM range(10) JOIN (SELECT max(n) FROM (SELECT count(*) n FROM region)) USING (id) /* 'a */ JOIN part -- it's", ["region", "part"]),
+        ("SELECT 'it\\'s' FROM nation WHERE x = ' FROM y'", ["nation"]),
     ]
     df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
     got = [sorted(r[0]) for r in df.select(referenced_tables(F.col("t"))).collect()]
@@ -21,8 +29,6 @@ def test_referenced_tables_skip_comments_literals_and_ctes(spark):
 
 
 def test_lineage_closure_matches_breadth_first_search(spark, sf):
-    from sqlferry.sources.tables import read_table
-
     edges_df = lineage.lineage_edges(
         read_table(spark, sf, "job_runs"), read_table(spark, sf, "sql_uploads"), read_table(spark, sf, "datasets")
     )
@@ -58,3 +64,12 @@ def test_timeout_model_beats_chance_on_held_out_runs(spark, data_dir):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.6
+
+
+def test_timeout_model_scores_runs_without_a_query(spark, sf):
+    runs = read_table(spark, sf, "job_runs")
+    valid = resolve_job_arguments(runs).where("retry IS NOT NULL AND delay IS NOT NULL").select("run_id").distinct()
+    scored = timeout_model.predict_query_timeout(spark, sf)
+    assert scored.where("probability BETWEEN 0 AND 1").select("run_id").distinct().count() == valid.count()
+    new = scored.where("split = 'new'")
+    assert new.count() > 0 and new.where("query_id IS NOT NULL OR timed_out IS NOT NULL").count() == 0

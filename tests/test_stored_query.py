@@ -158,3 +158,13 @@ def test_job_can_take_the_latest_upload(spark):
     later = spark.createDataFrame([*rows, ("d/s/d_x_300_q.sql", bytearray(b"SELECT 3"))], "object_key string, body binary")
     assert U.fetch_sql_text(later, "d:s", "q.sql", pick="latest")[1] == "SELECT 3"
     assert U.fetch_sql_text(later, "d:s", "q.sql")[1] == "SELECT 2"
+
+
+@pytest.mark.parametrize("full_reload", [False, True])
+def test_job_previews_what_it_wrote(spark, sf, uploads, scratch, full_reload):
+    register_lake_tables(spark, sf)
+    got = run_stored_query(
+        spark, uploads, "sql_domain:queries", "revenue.sql", scratch, "out:preview", "jane", full_reload=full_reload, preview_rows=3
+    )
+    stored = {tuple(zip(r.column_names, r.row_values)) for r in D.read_dataset(spark, scratch, "out:preview").collect()}
+    assert len(got.preview) == 3 and set(got.preview) <= stored and got.rows == len(stored)
