@@ -37,6 +37,7 @@ END = 1
 SHARD_IDS = 1 << 20
 TABLE = 1 << 18  # cells of the pair count table
 GAP = "\x00"
+KNOWN_WORDS = 1 << 20  # that a task remembers before it starts anew
 
 
 class WordEncoder:
@@ -70,6 +71,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {"": b""}
         new = list(set().union(*cut) - self.known.keys())
         plain = [w for w in new if GAP not in w]
         for i in range(0, len(plain), 256):
