@@ -23,62 +23,79 @@ next to each other; rows with a NULL id come first.  An empty table gives no sha
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END = 1
 SHARD_IDS = 1 << 20
 TABLE = 1 << 18  # cells of the pair count table
-GAP = "\x00"
+LAST_LATIN = "\u024f"
 KNOWN_WORDS = 1 << 20  # that a task remembers before it starts anew
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers each word's ids.
+class Memo(dict):
+    """Results of ``make``; starts anew when it holds ``KNOWN_WORDS`` of them."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
+
+
+def word_pattern(spec: dict) -> str | None:
+    """How a tokenizer cuts words into pieces, if it lower-cases texts and never looks across white space."""
+    normal = [n["type"] for n in (spec.get("normalizer") or {}).get("normalizers", [])]
+    steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if normal != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+        return None
+    split, level = steps
+    pattern = split["pattern"].get("Regex", "")
+    whole = split["behavior"] == "Removed" and split["invert"] and r"[^\s\p{L}\p{N}]+" in pattern
+    return None if not whole or level["use_regex"] or level["add_prefix_space"] else pattern
 
-    Right for tokenizers that cut texts at white space before anything else, which
-    :meth:`cuts_at_spaces` tells from the tokenizer's file.
-    """
+
+class WordEncoder:
+    """Encodes texts word by word, remembering words and their pieces; for tokenizers with a :func:`word_pattern`."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {"": b""}
-        self.gap = self._ids(GAP)
-
-    @staticmethod
-    def cuts_at_spaces(spec: str) -> bool:
-        return '"Removed"' in spec and "[^\\\\s\\\\p{L}\\\\p{N}]+" in spec
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words many at a time, parted by a mark with an id of its own."""
-        ids = self._ids(f" {GAP} ".join(words))
-        ends = np.flatnonzero(ids == self.gap[0])
-        if len(self.gap) != 1 or len(ends) != len(words) - 1:
-            self.known.update((w, self._ids(w).tobytes()) for w in words)
-            return
-        data, ends = ids.tobytes(), (4 * ends).tolist()
-        self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], [*ends, len(data)]))
+        model, parts = self.tokenizer.model, json.loads(spec)
+        self.cut = regex.compile(word_pattern(parts)).findall
+        self.marks = [t["content"] for t in parts["added_tokens"]]
+        visible = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+        def encode_piece(piece: str) -> bytes:
+            # The vocabulary writes bytes as characters; ASCII stands for itself.
+            shown = piece if piece.isascii() else visible(piece)[0][0]
+            return array("I", [t.id for t in model.tokenize(shown)]).tobytes()
+
+        self.pieces = Memo(encode_piece)
+        self.words = Memo(self._word)
+
+    def _word(self, word: str) -> bytes:
+        # Printable Latin characters are in composed form whatever stands beside them.
+        if word.isprintable() and max(word, default="") <= LAST_LATIN and not any(m in word for m in self.marks):
+            return b"".join(map(self.pieces.__getitem__, self.cut(word.lower())))
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        new = list(set().union(*cut) - self.known.keys())
-        plain = [w for w in new if GAP not in w]
-        for i in range(0, len(plain), 256):
-            self._learn(plain[i : i + 256])
-        self.known.update((w, self._ids(w).tobytes()) for w in new if GAP in w)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in cut]
+        ids = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(ids, t.replace("\n", " ").split(" "))), np.uint32) for t in texts]
 
 
 class TextEncoder(WordEncoder):
@@ -184,7 +201,7 @@ def _shards(spec: str, shard_ids: int, batches: Iterator[pa.RecordBatch]) -> Ite
     from pyspark import TaskContext
 
     part = TaskContext.get().partitionId()
-    encoder = (WordEncoder if WordEncoder.cuts_at_spaces(spec) else TextEncoder)(spec)
+    encoder = (WordEncoder if word_pattern(json.loads(spec)) else TextEncoder)(spec)
     shard = first = held = 0
     doc_ids: list[pa.Array] = []
     ids: list[np.ndarray] = []
