@@ -1,17 +1,23 @@
-"""Remove passages that many documents share, found as content-defined chunks of lines.
+"""Remove passages that many documents share, whatever the length of their lines.
 
-Every text is cut into chunks of lines.  A chunk ends where a rolling hash over the last
-two line hashes hits a multiple of ``divisor``, and before and after every long line, so
-the cuts depend on nearby lines only: inserting text above a shared passage does not move
-the cuts inside it.  A chunk of ``min_words`` words or more that occurs again anywhere stays
-at its first place (smallest document id, then first in the text) and goes everywhere else.
+A passage is a run of lines with ``min_words`` words or more in all.  One that occurs again
+anywhere stays at its first place (smallest document id, then first in the text) and goes
+everywhere else.
 
-Chunks meet by 64-bit hash; only chunks whose hash repeats travel as text, and one is removed
-only when its bytes equal those of the chunk that stays.
+Such runs are found without comparing documents: from every line on, the shortest run that has
+``min_words`` words is a chunk, and so is the shortest one that ends at the line.  What two places
+share is covered from its first line to its last by chunks that lie within it, so the lines to
+remove are those of all chunks that occurred before.  A chunk depends on its own lines only; the
+text around a passage changes nothing.  A long line is a chunk of its own.
 
-Defined results: NULL and empty texts come back unchanged.  Rows with a NULL id are neither
+Chunks meet by 64-bit hash; lines are removed only when the SHA-256 digest of the chunk's text
+equals that of the chunk that stays.
+
+Defined results: blank lines do not count when passages are compared, and go with the lines on
+both sides of them.  NULL and empty texts come back unchanged.  Rows with a NULL id are neither
 changed nor kept as a first place.  Rows that repeat an id and its text are the same place, so
-they stay alike.
+they stay alike.  Where a chunk overlaps its own first place, as in a line repeated many times, it
+stays.
 """
 
 from __future__ import annotations
@@ -23,75 +29,94 @@ from sqlferry.llm.words import let, text_or_empty, word_count
 from sqlferry.session import materialize
 
 
-def chunks(text: Column, divisor: int, min_words: int) -> Column:
-    """The chunks of ``text`` in order: text ``t`` and, for those that can be removed, hash ``h``."""
+def full_lines(text: Column) -> Column:
+    """The lines of ``text`` that hold words: place ``at`` in the text, line ``t``, its hash ``h`` and ``n`` words."""
+    marked = F.transform(
+        F.split(text_or_empty(text), "\n"), lambda t, at: F.struct(at.alias("at"), t.alias("t"), F.xxhash64(t).alias("h"), word_count(t).alias("n"))
+    )
+    return F.filter(marked, lambda x: x["n"] > 0)
 
-    def ends(marks: Column) -> Column:
-        def is_end(i: Column) -> Column:  # i counts lines from 1
-            this, following = F.get(marks, i - 1), F.get(marks, i)
-            before = F.coalesce(F.get(marks, i - 2)["h"], F.lit(0))
-            rolling = F.pmod(F.xxhash64(before, this["h"]), F.lit(divisor)) == 0
-            return following.isNull() | this["long"] | following["long"] | rolling
 
-        return F.filter(F.sequence(F.lit(1), F.size(marks)), is_end)
+def run_hash(lines: Column, i: Column, size: Column) -> Column:
+    return F.xxhash64(F.transform(F.slice(lines, i + 1, size), lambda x: x["h"]))
 
-    def pieces(lines: Column, ends: Column) -> Column:
-        def piece(end: Column, k: Column) -> Column:
-            start = F.coalesce(F.get(ends, k - 1), F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
 
-        return F.transform(ends, piece)
+def chunks(lines: Column, min_words: int) -> Column:
+    """The shortest runs of ``min_words`` words from and up to each line: first line ``i``, ``size`` in lines, hash ``h``."""
 
-    def mark(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("h"), (word_count(line) >= min_words).alias("long"))
+    def lines_needed(near: Column) -> Column:
+        def add(a: Column, x: Column) -> Column:
+            more = a["n"] < min_words
+            return F.struct((a["n"] + F.when(more, x["n"]).otherwise(0)).alias("n"), (a["size"] + more.cast("int")).alias("size"))
 
-    def cut(lines: Column) -> Column:
-        return let(F.transform(lines, mark), lambda marks: let(ends(marks), lambda e: pieces(lines, e)))
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("size"))
+        return F.aggregate(near, start, add, lambda a: F.when(a["n"] >= min_words, a["size"]))
 
-    return F.transform(
-        let(F.split(text_or_empty(text), "\n"), cut),
-        lambda t: F.struct(t.alias("t"), F.when(word_count(t) >= min_words, F.xxhash64(t)).alias("h")),
-    )
+    def around(x: Column, i: Column) -> Column:
+        # Every line has a word, so no run is longer than min_words lines.
+        first = F.greatest(i - (min_words - 1), F.lit(0))
+        after = lines_needed(F.slice(lines, i + 1, F.lit(min_words)))
+        before = lines_needed(F.reverse(F.slice(lines, first + 1, i - first + 1)))
+        short = F.array(F.struct(i.alias("i"), after.alias("size")), let(before, lambda size: F.struct((i - size + 1).alias("i"), size.alias("size"))))
+        return F.when(x["n"] >= min_words, F.array(F.struct(i.alias("i"), F.lit(1).alias("size")))).otherwise(short)
 
+    runs = F.array_distinct(F.filter(F.flatten(F.transform(lines, around)), lambda r: r["size"].isNotNull()))
+    return F.transform(runs, lambda r: F.struct(r["i"].alias("i"), r["size"].alias("size"), run_hash(lines, r["i"], r["size"]).alias("h")))
 
-def dedup_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", divisor: int = 3, min_words: int = 20
-) -> DataFrame:
-    """``doc_id``, cleaned ``text`` and ``n_removed`` (chunks) for every row of ``docs``."""
+
+def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
+    """``doc_id``, cleaned ``text`` and ``n_removed`` (lines) for every row of ``docs``."""
     base = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
-    cut = chunks(F.col("text"), divisor, min_words)
-    places = base.select("doc_id", F.posexplode_outer(F.transform(cut, lambda c: c["h"])).alias("k", "h")).where(
-        "doc_id IS NOT NULL AND h IS NOT NULL"
+    found = let(full_lines(F.col("text")), lambda lines: chunks(lines, min_words))
+    places = (
+        base.select("doc_id", F.explode_outer(found).alias("c"))
+        .where("doc_id IS NOT NULL AND c IS NOT NULL").select("doc_id", "c.*")
     )
     # One row per hash that occurs at two places or more, with its first place.
     first = materialize(
         places.groupBy("h")
-        .agg(F.min(F.struct("doc_id", "k")).alias("first"), F.max(F.struct("doc_id", "k")).alias("last"))
+        .agg(F.min(F.struct("doc_id", "i")).alias("first"), F.max(F.struct("doc_id", "i")).alias("last"))
         .where("first <> last")
         .select("h", "first"),
         "shared-chunks",
     )
-    stays = (F.struct("doc_id", "k") == F.col("first")).alias("stays")
-    asked = places.join(first, "h").groupBy("doc_id").agg(F.collect_set(F.struct("k", "h", stays)).alias("asked"))
+    stays = F.struct("doc_id", "i") == F.col("first")
+    overlaps = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("i") < F.col("first.i") + F.col("size"))
+    asked = (
+        places.join(first, "h").where(stays | ~overlaps)
+        .groupBy("doc_id").agg(F.collect_set(F.struct("i", "size", "h", stays.alias("stays"))).alias("asked"))
+    )
 
-    def look_up(asked: Column) -> Column:
-        return let(cut, lambda c: F.transform(asked, lambda a: F.struct(a["k"].alias("k"), a["h"].alias("h"), a["stays"].alias("stays"), F.get(c, a["k"])["t"].alias("t"))))
+    def present(lines: Column, asked: Column) -> Column:
+        """Rows that repeat an id may hold other texts."""
+        return F.filter(asked, lambda a: run_hash(lines, a["i"], a["size"]) == a["h"])
 
-    found = materialize(
-        base.join(asked, "doc_id").select("doc_id", F.explode_outer(look_up(F.col("asked"))).alias("c")).select("doc_id", "c.*"),
-        "shared-chunk-texts",
+    def look_up(lines: Column) -> Column:
+        def digest(a: Column) -> Column:
+            own = F.transform(F.slice(lines, a["i"] + 1, a["size"]), lambda x: x["t"])
+            return F.struct(*[a[c].alias(c) for c in ("i", "size", "h", "stays")], F.unhex(F.sha2(F.array_join(own, "\n"), 256)).alias("digest"))
+
+        return F.transform(present(lines, F.col("asked")), digest)
+
+    digests = materialize(
+        base.join(asked, "doc_id").select("doc_id", F.explode_outer(let(full_lines(F.col("text")), look_up)).alias("c")).select("doc_id", "c.*"),
+        "shared-chunk-digests",
     )
-    kept = found.where("stays").groupBy("h").agg(F.min("t").alias("kept_t"))
+    kept = digests.where("stays").groupBy("h").agg(F.min("digest").alias("kept"))
     gone = (
-        found.where("NOT stays").join(kept, "h").where("t = kept_t")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("k", "h")).alias("gone"))
+        digests.where("NOT stays").join(kept, "h").where("digest = kept")
+        .groupBy("doc_id").agg(F.collect_set(F.struct("i", "size", "h")).alias("gone"))
     )
 
-    def clean(c: Column) -> Column:
-        left = F.filter(c, lambda x, k: x["h"].isNull() | ~F.array_contains("gone", F.struct(k.alias("k"), x["h"].alias("h"))))
-        return F.struct(F.array_join(F.transform(left, lambda x: x["t"]), "\n").alias("text"), F.size(c).alias("n"), F.size(left).alias("left"))
+    def removed(lines: Column) -> Column:
+        """Places in the text of all lines to remove."""
+        span = lambda g: F.sequence(F.get(lines, g["i"])["at"], F.get(lines, g["i"] + g["size"] - 1)["at"])
+        return F.array_distinct(F.flatten(F.transform(present(lines, F.col("gone")), span)))
 
-    out = base.join(gone, "doc_id", "left").select("doc_id", "text", "gone", F.when(F.col("gone").isNotNull(), let(cut, clean)).alias("c"))
-    return out.select(
-        "doc_id", F.coalesce("c.text", "text").alias("text"), F.coalesce(F.col("c.n") - F.col("c.left"), F.lit(0)).alias("n_removed")
-    )
+    def clean(all_lines: Column, out: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), out)
+        return F.struct(F.array_join(F.transform(left, lambda at: F.get(all_lines, at)), "\n").alias("text"), F.size(out).alias("n"))
+
+    cleaned = let(F.split("text", "\n"), lambda all_lines: let(let(full_lines(F.col("text")), removed), lambda out: clean(all_lines, out)))
+    out = base.join(gone, "doc_id", "left").select("doc_id", "text", F.when(F.col("gone").isNotNull() & F.col("text").isNotNull(), cleaned).alias("c"))
+    return out.select("doc_id", F.coalesce("c.text", "text").alias("text"), F.coalesce("c.n", F.lit(0)).alias("n_removed"))
