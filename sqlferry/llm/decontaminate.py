@@ -5,15 +5,19 @@ fingerprint of their five-word shingles.  Windows and items of one size meet whe
 ``radius + 1`` blocks of their fingerprints is equal, which guarantees that no fingerprint
 within Hamming distance ``radius`` is missed.  What meets is verified exactly: the shared
 weight of the two shingle sets over the weight of their union must reach ``min_similarity``.
-A shingle that several items share weighs less, so that a stock opening is not a leak.
+A shingle that several items share weighs less, so that a stock opening is not a leak; one that
+only the window has weighs as much as the item's own do on average.
+
+Items are told apart by their words, not by their ids: a text that several rows hold is one item
+and counts once for the weights.  The ids of its rows are attached to what is found.
 
 Only windows that can pass are fingerprinted.  A window without shingles of the benchmark has
 similarity zero, so documents are first filtered by a bitmap of all item shingles (of fixed
 size), and windows start where a shared shingle puts the item's first word.
 
 Defined results: texts and items are compared in lower case; NULL, empty and shorter texts
-and items of fewer than five words match nothing.  Rows with a NULL id are skipped, and rows
-that repeat an id count as one document.
+and items of fewer than five words match nothing.  Documents with a NULL id are skipped, and rows
+that repeat an id count as one document.  Items may repeat an id or have none.
 """
 
 from __future__ import annotations
@@ -60,16 +64,19 @@ def blocks(fp: str, radius: int) -> Column:
     )
 
 
-def item_table(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """``item_id``, ``h``, ``size`` (in shingles), ``weighted`` shingles and fingerprint ``fp`` of every item."""
-    df = items.select(F.col(f"`{item_id}`").alias("item_id"), F.col(f"`{text}`").alias("text"))
-    df = df.select("item_id", shingles(F.col("text")).alias("h")).where("size(h) > 0")
-    shared = df.select("item_id", F.explode(F.array_distinct("h")).alias("x")).groupBy("x").agg((1 / F.count("*")).alias("weight"))
-    weighted = (
-        df.select("item_id", F.explode(F.array_distinct("h")).alias("x"))
-        .join(shared, "x").groupBy("item_id").agg(F.collect_set(F.struct("x", "weight")).alias("weighted"))
-    )
-    return df.dropDuplicates(["item_id"]).join(weighted, "item_id").withColumn("size", F.size("h")).withColumn("fp", fingerprint("h"))
+def item_rows(items: DataFrame, item_id: str, text: str) -> DataFrame:
+    """``item_id``, shingles ``h`` and their hash ``item`` of every row that is long enough."""
+    df = items.select(F.col(f"`{item_id}`").alias("item_id"), shingles(F.col(f"`{text}`")).alias("h"))
+    return df.where("size(h) > 0").withColumn("item", F.xxhash64("h"))
+
+
+def item_table(rows: DataFrame) -> DataFrame:
+    """``item``, ``h``, ``size`` (in shingles), ``weighted`` shingles and fingerprint ``fp`` of every distinct text."""
+    df = rows.select("item", "h").dropDuplicates(["item"])
+    each = df.select("item", F.explode(F.array_distinct("h")).alias("x"))
+    shared = each.groupBy("x").agg((1 / F.count("*")).alias("weight"))
+    weighted = each.join(shared, "x").groupBy("item").agg(F.collect_set(F.struct("x", "weight")).alias("weighted"))
+    return df.join(weighted, "item").withColumn("size", F.size("h")).withColumn("fp", fingerprint("h"))
 
 
 def find_leaks(
@@ -78,9 +85,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item found in it: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``.
 
-    ``first_word`` counts from 0 and belongs to the most similar window.
+    ``first_word`` counts from 0 and belongs to the most similar window.  Different texts with one
+    ``item_id`` are different items.
     """
-    table = materialize(item_table(items, item_id, item_text), "benchmark-items")
+    rows = materialize(item_rows(items, item_id, item_text), "benchmark-rows")
+    table = materialize(item_table(rows), "benchmark-items")
     bits = (
         table.select(F.explode("h").alias("x")).select(F.expr(f"pmod(x, {BITMAP_BITS})").alias("b"))
         .groupBy(F.expr("cast(b div 64 AS int)").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(b % 64 AS int)))").alias("bits"))
@@ -129,16 +138,19 @@ def find_leaks(
         .withColumn("window_fp", fingerprint("part"))
     )
     keyed = windows.withColumn("b", F.explode(blocks("window_fp", radius)))
-    wanted = table.select("item_id", "size", "weighted", "fp", F.explode(blocks("fp", radius)).alias("b"))
+    wanted = table.select("item", "size", "weighted", "fp", F.explode(blocks("fp", radius)).alias("b"))
     met = keyed.join(wanted, ["size", "b"]).where(F.bit_count(F.expr("window_fp ^ fp")) <= radius)
     similarity = F.expr(
         """aggregate(weighted, struct(0D AS both, 0D AS item), (a, s) -> struct(
                a.both + CASE WHEN array_contains(part, s.x) THEN s.weight ELSE 0D END AS both, a.item + s.weight AS item),
-           a -> a.both / (a.item + size(array_except(part, transform(weighted, s -> s.x)))))"""
+           a -> a.both / (a.item * (1 + size(array_except(part, transform(weighted, s -> s.x))) / size(weighted))))"""
     )
-    return (
+    found = (
         met.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size")).alias("best"))
-        .select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"), (F.col("best.size") + SHINGLE - 1).alias("n_words"), F.col("best.similarity").alias("similarity"))
+        .join(rows.select("item", "item_id").distinct(), "item")
+    )
+    return found.select(
+        "doc_id", "item_id", (-F.col("best.back")).alias("first_word"), (F.col("best.size") + SHINGLE - 1).alias("n_words"), F.col("best.similarity").alias("similarity")
     )
