@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the token shards and describe every document from them."""
-    return jobs.tokens_of(docs)
+    """Write the token shards in the order of the mix and describe every document from them."""
+    return jobs.tokens_of(docs, order=["shard", "place"])
 
 
 STAGES = [

@@ -6,6 +6,7 @@ Every job takes ``(spark, tables_dir)`` and covers its whole table.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +80,11 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens_of(read_table(spark, tables_dir, "documents"))
 
 
-def tokens_of(docs: DataFrame) -> DataFrame:
+def tokens_of(docs: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Encode ``docs`` into shards, laid out by the columns ``order`` or else by id, and describe every document."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_work_dir(docs.sparkSession, "tokens")
-    token_store.write_tokens(docs, tokenizer, path)
+    token_store.write_tokens(docs, tokenizer, path, order=order)
     return token_store.read_digests(docs.sparkSession, path)
 
 

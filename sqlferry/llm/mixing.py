@@ -81,7 +81,7 @@ def mix_sources(
     totals = base.groupBy("source").agg(F.sum("size").alias("n")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     if not totals:
-        return base.select("row", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"), F.lit(None).cast("int").alias("shard"))
+        return base.select("row", "size", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"), F.lit(None).cast("int").alias("shard"), F.lit(None).cast("int").alias("pass"))
     sizes = np.array([r.n for r in totals], np.int64)
     target = share_out(sizes, np.resize(np.array(weights, float), len(sizes)), max_repeats)
     passes = np.where(sizes > 0, target // np.maximum(sizes, 1), 0).astype(np.int64)
@@ -128,10 +128,14 @@ def mix_sources(
         # Whole passes each have their own order of blocks.
         .withColumn("draw", F.col("pass") * F.col("blocks") + F.when(F.col("pass") < F.col("passes"), F.pmod(F.col("block") + F.col("pass") * 7919, "blocks")).otherwise(F.col("block")))
     )
-    return copies.join(dealt, ["source_no", "draw"], "left").select("row", "size", "source_size", "target", "shard")
+    return copies.join(dealt, ["source_no", "draw"], "left").select("row", "size", "source_size", "target", "shard", "pass")
 
 
 def shuffled(mixed: DataFrame, seed: int = 1) -> DataFrame:
-    """The rows that the mix takes, each shard together and in random order; columns as in the input."""
-    taken = mixed.where("shard IS NOT NULL").repartition("shard")
-    return taken.sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "row")).select("row.*")
+    """The rows that the mix takes, each shard together and in random order.
+
+    Columns as in the input, then ``shard`` and ``place``, which give the order to later steps.
+    Copies of a document have places of their own.
+    """
+    taken = mixed.where("shard IS NOT NULL").withColumn("place", F.xxhash64(F.lit(seed), "row", "pass")).repartition("shard")
+    return taken.sortWithinPartitions("shard", "place").select("row.*", "shard", "place")

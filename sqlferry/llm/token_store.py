@@ -1,7 +1,7 @@
 """Store token ids as grammar-compressed shards and read single documents back.
 
-Documents are encoded whole, get an end id, and are laid out in ascending id order.  A shard
-holds consecutive documents.  Its ids are compressed by Re-Pair: the frequent pairs of
+Documents are encoded whole, get an end id, and are laid out in ascending id order, or in the
+order of other columns.  A shard holds consecutive documents.  Its ids are compressed by Re-Pair: the frequent pairs of
 neighbouring symbols are replaced by new symbols, again and again, never across two documents.
 
 One row of the Parquet files is one shard:
@@ -18,7 +18,7 @@ One row of the Parquet files is one shard:
 ``symbols``, ``width``    the compressed ids, ``width`` bytes each
 
 Defined results: NULL and empty texts hold the end id only; rows that repeat a document id stand
-next to each other; rows with a NULL id come first.  An empty table gives no shards.
+next to each other and rows with a NULL id come first, unless other columns give the order.  An empty table gives no shards.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 import json
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -220,14 +220,19 @@ def _shards(spec: str, shard_ids: int, batches: Iterator[pa.RecordBatch]) -> Ite
         yield _pack(part, shard, first, doc_ids, ids, doc_ids[0].type)
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, doc_id: str = "doc_id", text: str = "text", shard_ids: int = SHARD_IDS) -> None:
-    """Encode every row of ``docs`` with the tokenizer file ``tokenizer`` and write the shards to ``path``."""
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, doc_id: str = "doc_id", text: str = "text", shard_ids: int = SHARD_IDS, order: Sequence[str] = ()) -> None:
+    """Encode every row of ``docs`` with the tokenizer file ``tokenizer`` and write the shards to ``path``.
+
+    Rows are laid out in ascending order of the columns ``order``, by default of their ids.
+    """
     with open(tokenizer, encoding="utf-8") as f:
         spec = f.read()  # travels with the tasks, so that executors need no copy
-    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
+    keys = [f"key{i}" for i in range(len(order or [doc_id]))]
+    by = [F.col(f"`{c}`").alias(k) for c, k in zip(order or [doc_id], keys)]
+    rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"), *by)
     id_type = rows.schema["doc_id"].dataType.simpleString()
     # Texts are sorted before they are encoded: finding the ranges reads its input twice.
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     rows.mapInArrow(partial(_shards, spec, shard_ids), SCHEMA.format(id_type)).write.parquet(path)
 
 
