@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlferry.llm import decontaminate, jobs, mixing, ngram_join, toxicity
+from sqlferry.llm.words import carry_row
 from sqlferry.session import materialize
 from sqlferry.sources.tables import read_table
 
@@ -21,10 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = ngram_join.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a number, as they may repeat an id or have none.
+    """
+    rows = materialize(carry_row(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    groups = ngram_join.near_duplicates(rows.select("number", "row.text"), doc_id="number").select(F.col("doc_id").alias("number"), "component_id")
+    by_id = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
+    kept = groups.join(rows, "number").groupBy("component_id").agg(F.min(by_id)["number"].alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -20,3 +20,12 @@ def test_tokens_keep_the_order_of_the_mix(spark):
     assert got == want and got != sorted(got)
     assert len(set(want)) < len(want)
     assert sum(a == b for a, b in zip(got, got[1:])) < (len(want) - len(set(want))) / 2
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(4)
+    twice, no_id, both, alone = (prose(rng, 60) for _ in range(4))
+    rows = [(7, twice), (7, twice), (None, no_id), (None, no_id), (None, both), (9, both + " more"), (8, both), (3, alone), (4, None), (5, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    want = [(7, twice), (None, no_id), (8, both), (3, alone), (4, None), (5, "")]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
