@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, mixing, ngram_join, pitman_yor, token_store, toxicity, url_filter
+from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, mixing, ngram_join, pitman_yor, token_alignment, token_store, toxicity, url_filter
 from sqlferry.llm.words import remainder
 from sqlferry.session import new_work_dir
 from sqlferry.sources.tables import read_table
@@ -88,6 +88,13 @@ def tokens_of(docs: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return token_store.read_digests(docs.sparkSession, path)
 
 
+def align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as spec, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        return token_alignment.align_documents(read_table(spark, tables_dir, "documents"), spec.read(), model.read())
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
