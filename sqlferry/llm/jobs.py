@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, mixing, ngram_join, pitman_yor, token_alignment, token_store, toxicity, url_filter
+from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, minhash, mixing, ngram_join, pitman_yor, token_alignment, token_store, toxicity, url_filter
 from sqlferry.llm.words import remainder
 from sqlferry.session import new_work_dir
 from sqlferry.sources.tables import read_table
@@ -50,6 +50,11 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their two-word shingles, directly or through others."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its address."""
     model = url_filter.fit(url_filter.labelled_urls(spark))

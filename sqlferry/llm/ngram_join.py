@@ -35,14 +35,13 @@ from pyspark.sql import functions as F
 
 from sqlferry.llm.arrays import Texts, mix, slices
 from sqlferry.llm.graph import components
-from sqlferry.llm.vectors import sum_vectors
+from sqlferry.llm.vectors import BITS, bitmap, in_bitmap, sum_vectors
 from sqlferry.session import materialize
 
 WORDS = 5
 PERCENT = 80
 COUNTERS = 1 << 18
 FRAGMENTS = 8
-BITS = 1 << 25  # of the bitmaps that tell which rows or shingles to fetch: 4 MB
 _U = np.uint64
 
 
@@ -135,27 +134,6 @@ def _prefixes(level: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
             )
 
 
-def _has(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-
-
-def _bitmap(df: DataFrame, column: str) -> np.ndarray:
-    """The values of ``column``, modulo ``BITS``, as a bitmap of fixed size.
-
-    Values that share a bit are fetched too and fall out in the next join.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        bits = np.zeros(BITS, np.uint8)
-        for batch in batches:
-            bits[np.asarray(batch.column("slot"))] = 1
-        return np.packbits(bits, bitorder="little").view(np.int64)
-
-    # Equal slots go to one task, so adding up the tasks' bitmaps joins them.
-    slots = df.select(F.pmod(column, F.lit(BITS)).alias("slot")).distinct()
-    return sum_vectors(slots, count, BITS // 64).view(np.uint8)
-
-
 def _shared_places(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Explode the prefixes, but only at shingles marked in ``shared``."""
     for batch in batches:
@@ -164,7 +142,7 @@ def _shared_places(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         length = np.diff(bounds)
         owner = np.repeat(np.arange(len(length)), length)
         key = key[bounds[0] : bounds[-1]]
-        at = np.flatnonzero(_has(shared, key & (BITS - 1)))
+        at = np.flatnonzero(in_bitmap(shared, key & (BITS - 1)))
         own = owner[at]
         i = (at + bounds[0] - bounds[own]).astype(np.int32)
         before = pa.array(key[np.maximum(at - 1, 0)], mask=i == 0)
@@ -175,7 +153,7 @@ def _shared_places(shared: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
 def _fragments(level: np.ndarray, cut: np.ndarray, wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of the wanted rows, one row per fragment that has any."""
     for batch in batches:
-        hit = _has(wanted, np.asarray(batch.column("slot")))
+        hit = in_bitmap(wanted, np.asarray(batch.column("slot")))
         for _, texts in slices(batch.column("text").filter(pa.array(hit))):
             key, bounds, node = ordered(texts, level)
             full = np.flatnonzero(np.diff(bounds))
@@ -219,13 +197,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     places = sets.where("n > 0").select("node", "n", F.posexplode("prefix").alias("i", "shingle"))
     met = materialize(
-        places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min(F.struct("i", "node", "n")).alias("centre"))
-        .where("low <> high").select("shingle", "centre"),
-        "shared-shingles",
+        places.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("shingle"), "shared-shingles"
     )
-    shared = _bitmap(met, "shingle")
+    shared = bitmap(met, "shingle")
     places = sets.where("n > 0").select("node", "n", "prefix").mapInArrow(partial(_shared_places, shared), "node bigint, n bigint, i int, shingle bigint, before bigint")
     members = materialize(places.join(met, "shingle").distinct(), "shared-places")
+    centres = members.groupBy("shingle").agg(F.min(F.struct("i", "node", "n")).alias("y"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Compare ``pairs``; only one text of each of their nodes is read into shingles again."""
@@ -242,17 +219,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         pairs = materialize(pairs, "pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         one = sets.select("node", slot).join(nodes, "node").groupBy("node").agg(F.min("slot").alias("slot"))
-        fetch = partial(_fragments, level, cuts(counts), _bitmap(one, "slot"))
+        fetch = partial(_fragments, level, cuts(counts), bitmap(one, "slot"))
         parts = rows.select("text", slot).mapInArrow(fetch, "node bigint, fragment int, part array<bigint>")
         parts = materialize(parts.join(nodes, "node", "left_semi").dropDuplicates(["node", "fragment"]), "fragments")
         return materialize(_links(pairs, parts), "links")
 
-    first = members.selectExpr("struct(node, n, i) AS x", "centre AS y").where("x.node <> y.node").where(_enough("x", "y"))
+    first = members.selectExpr("shingle", "struct(node, n, i) AS x").join(centres, "shingle").where("x.node <> y.node").where(_enough("x", "y"))
     links = linked(first.selectExpr("x.node AS a", "y.node AS b", "x.n AS n_a", "y.n AS n_b"))
 
     roots = components(links)
     placed = materialize(
-        members.drop("centre").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed"
+        members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed"
     )
     split = materialize(
         placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle", "low"), "split"

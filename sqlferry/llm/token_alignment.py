@@ -96,10 +96,9 @@ class Aligner:
         """Per text: tokens of both sides, groups and links; its groups' digest; and all links (text, id, id)."""
         counts, digests = np.zeros((4, len(texts)), np.int64), [""] * len(texts)
         encoded = [side.encode(texts) for side in self.sides]
-        sound = [
-            i for i, text in enumerate(texts)
-            if text and all(b"".join(map(side.tokens.__getitem__, ids[i].tolist())) == b" " + text.encode() for side, ids in zip(self.sides, encoded))
-        ]
+        # The byte-level side gives every text back.
+        piece_bytes = self.sides[1].tokens.__getitem__
+        sound = [i for i, text in enumerate(texts) if text and b"".join(map(piece_bytes, encoded[1][i].tolist())) == b" " + text.encode()]
         if not sound:
             return counts, digests, (np.zeros(0, np.int64),) * 3
         ids = [np.concatenate([e[i] for i in sound]) for e in encoded]
@@ -110,10 +109,10 @@ class Aligner:
             mark[end] = True
         common = np.flatnonzero(marks[0] & marks[1])
         piece = np.flatnonzero(marks[0] | marks[1])  # every piece between two ends is one link
-        token = [np.searchsorted(end, piece) for end in ends]
+        token = [(np.cumsum(mark) - mark)[piece] for mark in marks]
         text_tokens = [np.cumsum([len(e[i]) for i in sound]) for e in encoded]
         text_ends = ends[0][text_tokens[0] - 1]
-        of_text = np.searchsorted(text_ends, piece)
+        of_text = np.repeat(np.arange(len(sound)), np.diff(np.searchsorted(piece, text_ends, "right"), prepend=0))
         counts[:, sound] = [
             *(np.diff(t, prepend=0) for t in text_tokens),
             np.diff(np.searchsorted(common, text_ends, "right"), prepend=0), np.bincount(of_text, minlength=len(sound)),
@@ -124,8 +123,8 @@ class Aligner:
 
     def _digests(self, ids: list[np.ndarray], ends: list[np.ndarray], common: np.ndarray, tokens: np.ndarray) -> Iterator[str]:
         """SHA-256 of every text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
-        group = [np.searchsorted(common, end) for end in ends]
         until = [np.searchsorted(end, common, "right") for end in ends]
+        group = [np.repeat(np.arange(len(common)), np.diff(u, prepend=0)) for u in until]
         # Within a group the first side's ids come first.
         place = [np.arange(len(ids[0])) + np.concatenate([[0], until[1]])[group[0]], np.arange(len(ids[1])) + until[0][group[1]]]
         all_ids, after = np.zeros((2, len(ids[0]) + len(ids[1])), np.int64)

@@ -1,4 +1,4 @@
-"""Count vectors of fixed length, filled by tasks and added up by Spark."""
+"""Count vectors and bitmaps of fixed length, filled by tasks and added up by Spark."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 PARTS = 64  # each vector travels in so many parts, and each part is added up by its own group
 TASKS_PER_GROUP = 256
+BITS = 1 << 25  # of the bitmaps that tell which rows or keys to fetch: 4 MB
 
 
 def _add(table: pa.Table) -> pa.Table:
@@ -40,3 +41,24 @@ def sum_vectors(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.nd
     for row in sums.withColumn("bin", F.lit(0)).groupBy("part", "bin").applyInArrow(_add, schema).collect():
         out[row.part] = np.frombuffer(row.counts, np.int64)
     return out.reshape(-1)
+
+
+def in_bitmap(marked: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (marked[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def bitmap(df: DataFrame, column: str) -> np.ndarray:
+    """The values of ``column``, modulo ``BITS``, as a bitmap of fixed size.
+
+    Values that share a bit are fetched too and fall out in the next join.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        bits = np.zeros(BITS, np.uint8)
+        for batch in batches:
+            bits[np.asarray(batch.column("slot"))] = 1
+        return np.packbits(bits, bitorder="little").view(np.int64)
+
+    # Equal slots go to one task, so adding up the tasks' bitmaps joins them.
+    slots = df.select(F.pmod(column, F.lit(BITS)).alias("slot")).distinct()
+    return sum_vectors(slots, count, BITS // 64).view(np.uint8)
