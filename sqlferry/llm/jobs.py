@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sqlferry.llm import decontaminate, language_mixture, line_dedup, line_quality, minhash, mixing, ngram_join, pitman_yor, token_alignment, token_store, toxicity, url_filter
 from sqlferry.llm.words import remainder
-from sqlferry.session import new_work_dir
+from sqlferry.session import materialize, new_work_dir
 from sqlferry.sources.tables import read_table
 
 # What the crawl allows or blocks whatever the classifier says.
@@ -29,10 +29,16 @@ URL_RULES = [
 TOXIC_AT = 0.7
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Learned from the labelled documents outside the held-out third."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id")
-    return toxicity.fit(labelled.where(remainder(F.col("doc_id"), 3) != 1))
+def toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> toxicity.ToxicityModel:
+    """Learned from the labelled documents outside the held-out third.
+
+    At most ``max_labelled`` labels are used, those with the smallest hashes of their ids, half of
+    them toxic if there are so many.  Their ids are sent to the documents, so that no text is shuffled.
+    """
+    usable = labels.where(F.col("toxic").isin(0, 1) & (remainder(F.col("doc_id"), 3) != 1)).select("doc_id", "toxic")
+    half = [usable.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled // 2) for toxic in (0, 1)]
+    labelled = docs.select("doc_id", "text").join(F.broadcast(half[0].union(half[1])), "doc_id")
+    return toxicity.fit(materialize(labelled, "labelled-texts"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
