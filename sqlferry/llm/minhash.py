@@ -7,12 +7,14 @@ equal to their Jaccard similarity.  The smallest values serve twice:
   similarity of 0.8 share none with a probability of 5 in 100 million;
 * the lowest four bits of each are packed into 64 bytes.  Counting the bits in which two signatures
   differ estimates the similarity, corrected for values that agree by chance.  Pairs whose estimate
-  lies five standard deviations below the limit are passed over, all others are confirmed on their full sets.
+  lies five standard deviations below the limit are passed over, and so are pairs that certainly
+  differ too much (by the parities of their shingles).  All others are confirmed on their full sets.
 
 A group of copies may hold a third of all documents, so pairs are not listed within it.  Equal sets
-are one node.  First every node is compared only with the most similar of its bands' centres, which
-joins most of a group.  Then nodes of different components that share a band are compared, so no
-link that would join anything is left out.
+are one node.  A band's centre is the node that meets the most others in all its bands: among edited
+copies, the least edited.  First every node is compared only with the centre that it shares the most
+bands with, which joins most of a group.  Then nodes of different components that share a band are
+compared, so no link that would join anything is left out.
 
 Defined results: a text with one word is one shingle; a text without words (NULL, empty, white
 space) has none and is linked with nothing.  Repeated rows are copies.
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from sqlferry.llm.arrays import Texts, mix, slices
 from sqlferry.llm.graph import components
+from sqlferry.llm.ngram_join import signatures as parities
 from sqlferry.llm.vectors import BITS, bitmap, in_bitmap
 from sqlferry.session import materialize
 
@@ -118,11 +121,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = np.diff(bounds)
             full = n > 0
             bands, packed = np.zeros((len(n), BANDS), np.int64), np.zeros((len(n), LOW_BITS * HASHES // 64), np.int64)
+            parity = parities(key, bounds).reshape(len(n), -1)
             if full.any():
                 low = minima(key, bounds[:-1][full])
                 bands[full], packed[full] = band_keys(low), signatures(low)
-            columns = [batch.column("doc_id").slice(row, len(texts)), pa.array(set_ids(key, bounds), mask=~full), pa.array(n), _rows(bands), _rows(packed)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n", "bands", "signature"])
+            columns = [batch.column("doc_id").slice(row, len(texts)), pa.array(set_ids(key, bounds), mask=~full), pa.array(n), _rows(bands), _rows(packed), _rows(parity)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "n", "bands", "signature", "parity"])
 
 
 def _sets(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,17 +157,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITS)).alias("slot")
-    sketches = materialize(rows.mapInArrow(_sketch, f"doc_id {id_type}, node bigint, n bigint, bands array<bigint>, signature array<bigint>"), "sketches")
+    sketches = materialize(rows.mapInArrow(_sketch, f"doc_id {id_type}, node bigint, n bigint, bands array<bigint>, signature array<bigint>, parity array<bigint>"), "sketches")
 
     in_bands = sketches.where("n > 0").select("node", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("high")).where("centre <> high").select("band", "centre")
-    members = materialize(in_bands.join(shared, "band").distinct(), "band-members")
-    signed = sketches.where("n > 0").groupBy("node").agg(F.min("signature").alias("signature"), F.first("n").alias("n"))
+    shared = in_bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")).where("low <> high")
+    members = materialize(in_bands.join(shared.select("band", "size"), "band").distinct(), "band-members")
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
+    signed = sketches.where("n > 0").groupBy("node").agg(F.min("signature").alias("signature"), F.min("parity").alias("parity"), F.min("n").alias("n"))
 
     def close(a: str, b: str) -> Column:
         """The sizes and signatures of ``a`` and ``b`` allow a link."""
         sizes = f"100 * least({a}.n, {b}.n) >= {PERCENT} * greatest({a}.n, {b}.n)"
-        return F.expr(sizes) & (estimate(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= LEAST_ESTIMATE)
+        odd = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+        differing = (100 + PERCENT) * odd <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+        return F.expr(sizes) & (estimate(F.col(f"{a}.signature"), F.col(f"{b}.signature")) >= LEAST_ESTIMATE) & differing
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -172,11 +180,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return materialize(_confirmed(pairs, materialize(sets.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")), "links")
 
     def side(name: str) -> DataFrame:
-        return signed.select(F.col("node").alias(name), F.struct("n", "signature").alias(f"of_{name}"))
+        return signed.select(F.col("node").alias(name), F.struct("n", "signature", "parity").alias(f"of_{name}"))
 
-    with_centre = members.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    nearest = F.max_by("b", estimate(F.col("of_a.signature"), F.col("of_b.signature"))).alias("b")
-    pairs = with_centre.join(side("a"), "a").join(side("b"), "b").where(close("of_a", "of_b")).groupBy("a").agg(nearest)
+    with_centre = members.join(centres, "band").where("node <> centre").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("bands"))
+    nearest = with_centre.groupBy("a").agg(F.max(F.struct("bands", "b"))["b"].alias("b"))
+    pairs = nearest.join(side("a"), "a").join(side("b"), "b").where(close("of_a", "of_b")).select("a", "b")
     links = confirmed(materialize(pairs, "pairs"))
 
     roots = components(links)

@@ -10,8 +10,8 @@ within a group that already hangs together:
 
 * documents with equal sets are one node from the start;
 * pairs whose short signatures already differ too much are passed over;
-* every node that meets others at a shingle is first compared with one of them, the one with the
-  fewest rarer shingles, which among edited copies is the least edited;
+* a shingle's centre is the node with the fewest rarer shingles, which among edited copies is the
+  least edited.  Every node is first compared with the centre that it meets at the most shingles;
 * the links found so far are joined to components, and then only nodes of different components
   that meet at a shingle are compared.
 
@@ -225,7 +225,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return materialize(_links(pairs, parts), "links")
 
     first = members.selectExpr("shingle", "struct(node, n, i) AS x").join(centres, "shingle").where("x.node <> y.node").where(_enough("x", "y"))
-    links = linked(first.selectExpr("x.node AS a", "y.node AS b", "x.n AS n_a", "y.n AS n_b"))
+    meets = first.groupBy(F.col("x.node").alias("a"), F.col("x.n").alias("n_a"), F.col("y.node").alias("b"), F.col("y.n").alias("n_b")).agg(F.count("*").alias("times"))
+    nearest = meets.groupBy("a", "n_a").agg(F.max(F.struct("times", "b", "n_b")).alias("y"))
+    links = linked(nearest.selectExpr("a", "y.b", "n_a", "y.n_b"))
 
     roots = components(links)
     placed = materialize(
