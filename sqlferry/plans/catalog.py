@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlferry.operators import access, runs as R, uploads as U
+from sqlferry.operators.as_of import texts_at_run_time
 from sqlferry.session import new_work_dir
 from sqlferry.sources.tables import read_table
 
@@ -78,6 +79,11 @@ def resolve_all_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.resolve_all_requests(_t(spark, tables_dir, "job_runs"), _t(spark, tables_dir, "sql_uploads"))
 
 
+def audit_run_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored text every run read, and whether a newer version was already there."""
+    return texts_at_run_time(_t(spark, tables_dir, "job_runs"), _t(spark, tables_dir, "sql_uploads"))
+
+
 def find_missing_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.find_missing_queries(_t(spark, tables_dir, "job_runs"), _t(spark, tables_dir, "sql_uploads"))
 

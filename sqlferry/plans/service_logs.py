@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlferry.operators import polls as P, results as X
+from sqlferry.operators import concurrency
 from sqlferry.plans.catalog import quarantine
 from sqlferry.sources import result_files
 from sqlferry.sources.tables import read_table
@@ -18,6 +19,12 @@ def latest_query_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.latest_query_status(_t(spark, tables_dir, "query_polls"))
 
 
+def query_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How crowded each query's target was while it ran, over the current and the archived log."""
+    log = _t(spark, tables_dir, "query_polls").unionByName(_t(spark, tables_dir, "archived_polls"))
+    return concurrency.query_concurrency(log)
+
+
 def query_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.query_durations(_t(spark, tables_dir, "query_polls"))
 
