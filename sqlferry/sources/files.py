@@ -7,8 +7,10 @@ did not create in the same call chain.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Concurrent metadata calls when publishing many folders at once.
@@ -31,6 +33,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(f.fs.exists(f.root))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    f = _FS(spark, path)
+    stream = f.fs.open(f.root)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file in one step; False, changing nothing, when ``path`` exists."""
+    jvm = spark.sparkContext._jvm
+    f = _FS(spark, path)
+    own = f.path(f"{f.root.getParent()}/.{uuid.uuid4().hex}")
+    stream = f.fs.create(own)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(f.fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(own, context.makeQualified(f.root), options)  # never replaces a file
+        return True
+    except Py4JJavaError as error:
+        f.fs.delete(own, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     f = _FS(spark, path)
     return bool(f.fs.exists(f.root)) and bool(f.fs.getFileStatus(f.root).isDirectory())
