@@ -35,8 +35,20 @@ def is_query_fault(error: Exception) -> bool:
 
 # Quoted parts, comments, brackets, semicolons, white space, and runs of anything else.
 _PIECE = re.compile(
-    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<skip>--[^\n]*|/\*.*?\*/|[\s;]+)|[()]|[^\s'"`();/-]+|.""", re.DOTALL
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(?P<skip>--[^\n]*|/\*|[\s;]+)|[()]|[^\s'"`();/-]+|.""", re.DOTALL
 )
+_COMMENT_MARK = re.compile(r"/\*|\*/")
+
+
+def _comment_end(text: str, start: int) -> int | None:
+    """Where the comment that opens before ``start`` ends, if it does; comments nest."""
+    depth, end = 1, start
+    while depth:
+        mark = _COMMENT_MARK.search(text, end)
+        if not mark:
+            return None
+        depth, end = depth + (1 if mark[0] == "/*" else -1), mark.end()
+    return end
 
 
 def prepare_sql(text: str) -> str:
@@ -46,9 +58,14 @@ def prepare_sql(text: str) -> str:
     subquery that it is wrapped in.
     """
     body = text.removeprefix(BYTE_ORDER_MARK)
-    end = depth = 0
-    for piece in _PIECE.finditer(body):
-        if piece["skip"] is None:
+    end = depth = at = 0
+    while piece := _PIECE.match(body, at):
+        at = piece.end()
+        if piece["skip"] == "/*":
+            at = _comment_end(body, at)
+            if at is None:  # left for Spark to refuse
+                return body
+        elif piece["skip"] is None:
             end = piece.end()
             depth += {"(": 1, ")": -1}.get(piece[0], 0)
             if depth < 0:

@@ -96,3 +96,15 @@ def test_landed_datasets_hold_the_landed_rows(spark, data_dir):
     held = landing.landed_dataset_contents(spark, small).select(columns)
     assert landed.count() > 0
     assert landed.exceptAll(held).isEmpty() and held.exceptAll(landed).isEmpty()
+
+
+@pytest.mark.parametrize("user", ["team[1]", "{x}", "a:b", "a\\b", "a/b", "..", ".", "50%+x y", "é*?"])
+def test_any_user_name_reads_back(spark, scratch, user):
+    D.append_dataset(spark, spark.createDataFrame([("v",)], "x string"), scratch, "a:b", f" {user} ")
+    assert [tuple(r) for r in D.read_all_datasets(spark, scratch).select("output_dataset", "user").collect()] == [("a:b", user)]
+    assert spark.createDataFrame([(user,)], "u string").select(D.user_folder(F.col("u"))).first()[0] == D.check_user(user)
+
+
+def test_comments_nest():
+    assert prepare_sql("SELECT /* a /* b */ ) */ 1 AS x /* ; /* */ */") == "SELECT /* a /* b */ ) */ 1 AS x"
+    assert prepare_sql("SELECT 1 /* open") == "SELECT 1 /* open"
