@@ -72,12 +72,18 @@ def test_rollup_of_an_empty_table_has_a_grand_total(spark, sf):
     assert [tuple(r) for r in spark.sql(acceptance.SQL_ROLLUP).collect()] == [(None, None, 0, 0)]
 
 
-def test_users_that_cannot_name_a_folder_do_not_run(spark, sf):
-    runs = spark.read.parquet(f"{sf}/job_runs.parquet").dropDuplicates(["run_id"]).limit(3)
+def test_only_blank_users_do_not_run(spark, sf):
+    runs = spark.read.parquet(f"{sf}/job_runs.parquet").where("run_id IS NOT NULL AND output_dataset = 'finance:daily_revenue' AND sql_dataset = 'sqlstore:queries'").dropDuplicates(["run_id"]).limit(3)
     uploads = spark.read.parquet(f"{sf}/sql_uploads.parquet")
     for user in ("../../esc", "..", " ", "a/b"):
-        plan = recorded_jobs.plan_runs(runs.withColumn("user_id", F.lit(user)), uploads)
-        assert {r.outcome for r in plan.collect()} == {"invalid_arguments"}
+        plan = recorded_jobs.plan_runs(runs.withColumn("user_id", F.lit(user)), uploads).collect()
+        assert len(plan) == 3 and {r.outcome == "invalid_arguments" for r in plan} == {user == " "}
+
+
+def test_no_user_name_leaves_the_dataset():
+    for user in ("../../esc", "..", ".", "a/b", "/"):
+        folder = D.check_user(user)
+        assert "/" not in folder and folder not in (".", "..")
 
 
 def test_replayed_datasets_hold_what_the_outcomes_report(spark, data_dir):
