@@ -21,12 +21,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.score(docs, model).where(F.col("score") < jobs.TOXIC_AT).select("row.*")
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: the one with the smallest id.
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Every row packed as ``row`` with a ``number`` of its own, as rows may repeat an id or have none."""
+    return materialize(carry_row(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+
 
-    Rows are told apart by a number, as they may repeat an id or have none.
-    """
-    rows = materialize(carry_row(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one row of each group of near duplicates: the one with the smallest id; rows without an id come last."""
+    rows = number_rows(docs)
     groups = ngram_join.near_duplicates(rows.select("number", "row.text"), doc_id="number").select(F.col("doc_id").alias("number"), "component_id")
     by_id = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
     kept = groups.join(rows, "number").groupBy("component_id").agg(F.min(by_id)["number"].alias("number"))
@@ -34,9 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents without a benchmark passage."""
-    leaks = decontaminate.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the documents without a benchmark passage; each row is judged by its own text."""
+    rows = number_rows(docs)
+    leaks = decontaminate.find_leaks(rows.select("number", "row.text"), read_table(spark, tables_dir, "benchmark"), doc_id="number")
+    return rows.join(leaks.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

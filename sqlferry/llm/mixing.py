@@ -135,7 +135,8 @@ def shuffled(mixed: DataFrame, seed: int = 1) -> DataFrame:
     """The rows that the mix takes, each shard together and in random order.
 
     Columns as in the input, then ``shard`` and ``place``, which give the order to later steps.
-    Copies of a document have places of their own.
+    Copies of a document have places of their own.  Columns of the input with these names are replaced.
     """
     taken = mixed.where("shard IS NOT NULL").withColumn("place", F.xxhash64(F.lit(seed), "row", "pass")).repartition("shard")
-    return taken.sortWithinPartitions("shard", "place").select("row.*", "shard", "place")
+    row = F.col("row").dropFields("shard", "place").alias("row")
+    return taken.sortWithinPartitions("shard", "place").select(row, "shard", "place").select("row.*", "shard", "place")

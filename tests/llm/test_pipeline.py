@@ -29,3 +29,18 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     want = [(7, twice), (None, no_id), (8, both), (3, alone), (4, None), (5, "")]
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
+def test_leaks_go_whatever_their_ids(spark, scratch):
+    rng = random.Random(5)
+    item, clean = prose(rng, 40), prose(rng, 60)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"before {item} after"), (4, item), (4, clean), (None, None), (5, "")]
+    kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch)
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[2:]))
+
+
+def test_mix_replaces_columns_named_like_its_own(spark):
+    rows = [(i, prose(random.Random(i), 30), "ab"[i % 2], "x", "y") for i in range(20)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string, shard string, place string"), "")
+    assert mixed.columns == ["doc_id", "text", "source", "shard", "place"] and materialize(mixed).where("shard = 0").count() > 0
