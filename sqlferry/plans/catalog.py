@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlferry.operators import access, runs as R, uploads as U
+from sqlferry.operators import access, runs as R, suggestions, text_diffs, uploads as U
 from sqlferry.operators.as_of import texts_at_run_time
 from sqlferry.session import new_work_dir
 from sqlferry.sources.tables import read_table
@@ -88,6 +88,16 @@ def find_missing_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.find_missing_queries(_t(spark, tables_dir, "job_runs"), _t(spark, tables_dir, "sql_uploads"))
 
 
+def suggest_stored_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The closest stored names for every requested file that does not exist."""
+    return suggestions.suggest_stored_names(_t(spark, tables_dir, "job_runs"), _t(spark, tables_dir, "sql_uploads"))
+
+
+def stored_query_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that every new version of a stored query added and removed."""
+    return text_diffs.stored_query_diffs(_t(spark, tables_dir, "sql_uploads"))
+
+
 def stored_query_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stored_query_usage(_t(spark, tables_dir, "job_runs"), _t(spark, tables_dir, "sql_uploads"))
 
