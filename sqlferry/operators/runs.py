@@ -253,22 +253,20 @@ def approx_distinct_requesters(runs: DataFrame, relative_sd: float = 0.01) -> Da
     )
 
 
-def top_requested_files(runs: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most requested (dataset, file) pairs.
+def top_requested_files(runs: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most requested (dataset, file) pairs, with approximate counts.
 
-    Counts come from one hash aggregation with map-side combining, whose memory
-    is bounded per task (it spills), so the counts are exact; the top ``k`` are
-    then taken with a bounded-size ordered take.
+    Every task keeps a frequent-items sketch of at most ``tracked`` pairs, and the sketches are
+    merged, so memory and traffic do not grow with the number of files.  A count is off by at
+    most about ``3.5 / tracked`` of all runs.
     """
-    runs = dedupe_job_runs(runs)
-    counts = runs.groupBy(
-        strip(F.col("sql_dataset")).alias("sql_dataset"),
-        F.col("read_sql_file_name").alias("file_name"),
-    ).agg(F.count(F.lit(1)).alias("count_estimate"))
-    top = counts.orderBy(F.desc("count_estimate"), "sql_dataset", "file_name").limit(k)
+    pair = F.struct(strip(F.col("sql_dataset")).alias("sql_dataset"), F.col("read_sql_file_name").alias("file_name"))
+    sketch = F.call_function("approx_top_k", F.to_json(pair), F.lit(k), F.lit(tracked))  # takes no structs
+    top = dedupe_job_runs(runs).agg(sketch.alias("top")).select(F.inline("top"))
+    top = top.select(F.from_json("item", "sql_dataset string, file_name string").alias("pair"), F.col("count").alias("count_estimate"))
     # The ranking window sees at most k rows.
-    w = F.row_number().over(Window.orderBy(F.desc("count_estimate"), "sql_dataset", "file_name"))
-    return top.select(w.cast("int").alias("rank"), "sql_dataset", "file_name", "count_estimate")
+    w = F.row_number().over(Window.orderBy(F.desc("count_estimate"), "pair"))
+    return top.select(w.cast("int").alias("rank"), "pair.sql_dataset", "pair.file_name", "count_estimate")
 
 
 # ---------------------------------------------------------------- reference SQL
