@@ -32,6 +32,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import regex
+from pyarrow.compute import is_in
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -260,3 +261,27 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return shards.join(parts, "part").mapInArrow(_digests, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
+
+
+def _documents(wanted: Sequence, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            value = {n: batch.column(n)[row].as_py() for n in ("places", "base", "rules", "symbols", "width")}
+            doc_ids = batch.column("doc_ids")[row].values
+            at = np.flatnonzero(is_in(doc_ids, value_set=pa.array(wanted, doc_ids.type)).to_numpy(zero_copy_only=False))
+            places, rules = np.frombuffer(value["places"], np.int64), np.frombuffer(value["rules"], "<u4").reshape(-1, 2)
+            symbols = np.frombuffer(value["symbols"], f"<u{value['width']}")
+            ids = [expand(symbols[places[i] : places[i + 1]], rules, value["base"]).astype(np.int64) for i in at]
+            yield pa.RecordBatch.from_arrays([doc_ids.take(pa.array(at)), pa.array(ids, pa.list_(pa.int64()))], ["doc_id", "ids"])
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Sequence) -> DataFrame:
+    """``doc_id`` and ``ids``, end id included, of the named documents under ``path``.
+
+    Only shards that hold one of them are decoded, and of these only the documents' own symbols.
+    Repeated rows of a document each give a row; unknown ids give none.
+    """
+    shards = spark.read.parquet(path)
+    id_type = shards.schema["doc_ids"].dataType.elementType.simpleString()
+    wanted = F.array(*map(F.lit, doc_ids)).cast(f"array<{id_type}>")
+    return shards.where(F.arrays_overlap("doc_ids", wanted)).mapInArrow(partial(_documents, list(doc_ids)), f"doc_id {id_type}, ids array<bigint>")
