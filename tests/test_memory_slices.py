@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from sqlferry.functions import batches
+from sqlferry.functions import batches, inference
 from sqlferry.sources import result_files
 
 
@@ -12,3 +12,11 @@ def test_many_files_are_parsed_in_slices():
     assert sum(map(len, parts)) == 42
     assert max(map(len, parts)) * len(body) <= batches.SLICE_BYTES + 2 * len(body)
     assert [len(r) for p in parts for r in p.field("records").to_pylist()] == [50_000] * 40 + [0, 0]
+
+
+def test_legacy_text_is_rendered_in_slices():
+    records = pa.array([[["1.50", None]] * 20_000] * 20)
+    kinds = pa.array([["DOUBLE", "STRING"]] * 20)
+    parts = list(inference._render_legacy.func(iter([(records, kinds)])))
+    assert len(parts) > 1 and sum(map(len, parts)) == 20
+    assert all(r == [["1.5", "nan"]] * 20_000 for p in parts for r in p.to_pylist())
