@@ -188,3 +188,14 @@ def test_column_profile(spark, sf):
     got = {(r.output_dataset, r.column_name): (r.files, r.values, r.nulls, list(r.types))
            for r in service_logs.result_column_profile(spark, sf).collect()}
     assert got == expected
+
+
+def test_texts_that_differ_in_comments_are_counted_once(spark, monkeypatch):
+    counted = []
+    count = stored_sql._count_rows
+    monkeypatch.setattr(stored_sql, "_count_rows", lambda queries: counted.extend(queries) or count(queries))
+    # Made-up texts; the third fails only when it runs, and must not take the others with it.
+    texts = [("a", "SELECT id FROM range(7)"), ("b", "-- note\nSELECT  id FROM range(7);"), ("c", "SELECT id FROM range(3) WHERE CAST(concat('x', id) AS INT) > 0"), ("d", "SELECT nothing"), ("e", "SELECT id FROM range(8)")]
+    got = sorted(stored_sql.dry_run_texts(spark, texts))
+    assert got == [("a", "ok", 7), ("b", "ok", 7), ("c", "failed", None), ("d", "failed", None), ("e", "ok", 8)]
+    assert len(counted) == 3 + 3  # three different queries together, then each by its own
