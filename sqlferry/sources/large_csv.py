@@ -10,6 +10,9 @@ is read twice:
    and the number of its first record.  Now each task cuts its own range into records.
 
 Only a record that crosses a border travels: its pieces are joined by its number.
+
+A folder is one file too, stored in parts as a large export is: the parts in the order of their names,
+each ending with a line, are its text, and only the first begins with the header.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ def ends_quoted(line: str, quoted: bool) -> bool:
             return False
 
 
-def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str]]]:
+def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
     """Runs of consecutive lines of one range."""
     for batch in batches:
         lines, ranges = batch.column("line").to_pylist(), batch.column("range").to_pylist()
@@ -60,7 +63,7 @@ def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per range and per way to begin: records that begin in it, and whether it ends inside quotes."""
-    found: dict[int, list] = {}
+    found: dict[str, list] = {}
     for start, lines in _by_range(batches):
         state = found.setdefault(start, [False, 0, True, 0])
         for line in lines:
@@ -70,13 +73,13 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     state[k] = ends_quoted(line, state[k])
     names = ["range", "open_if_closed", "records_if_closed", "open_if_open", "records_if_open"]
     yield pa.RecordBatch.from_pylist([dict(zip(names, (start, *state))) for start, state in found.items()], pa.schema(
-        [("range", pa.int64()), ("open_if_closed", pa.bool_()), ("records_if_closed", pa.int64()), ("open_if_open", pa.bool_()), ("records_if_open", pa.int64())]
+        [("range", pa.string()), ("open_if_closed", pa.bool_()), ("records_if_closed", pa.int64()), ("open_if_open", pa.bool_()), ("records_if_open", pa.int64())]
     ))
 
 
-def _cut(begins: dict[int, tuple[bool, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(begins: dict[str, tuple[bool, int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records, or pieces of records that cross a border, with their number, range and whether they are whole."""
-    schema = pa.schema([("record", pa.int64()), ("range", pa.int64()), ("whole", pa.bool_()), ("text", pa.string())])
+    schema = pa.schema([("record", pa.int64()), ("range", pa.string()), ("whole", pa.bool_()), ("text", pa.string())])
     now, quoted, record, begun, piece = None, False, 0, False, []
 
     def rows(out: list) -> pa.RecordBatch:
@@ -122,16 +125,18 @@ def _ranges_of(spark: SparkSession, size: int):
 
 
 def read_records(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """``record`` (1 for the header) and ``fields`` of every record of the file ``path``, as a stored table."""
+    """``record`` (1 for the header) and ``fields`` of every record of the file ``path``, or of the folder of its parts, as a stored table."""
     with _ranges_of(spark, range_bytes):
-        lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), F.col("_metadata.file_block_start").alias("range"))
-        kind = "range long, open_if_closed boolean, records_if_closed long, open_if_open boolean, records_if_open long"
+        # Sorts as the text runs: by part, then by place in the part.
+        place = F.concat_ws("/", "_metadata.file_name", F.lpad(F.col("_metadata.file_block_start").cast("string"), 19, "0"))
+        lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"), place.alias("range"))
+        kind = "range string, open_if_closed boolean, records_if_closed long, open_if_open boolean, records_if_open long"
         begins, quoted, record = {}, False, 0
         for r in sorted(lines.mapInArrow(_survey, kind).collect()):
             begins[r.range] = quoted, record
             record += r.records_if_open if quoted else r.records_if_closed
             quoted = r.open_if_open if quoted else r.open_if_closed
-        cut = materialize(lines.mapInArrow(partial(_cut, begins), "record long, range long, whole boolean, text string"), "csv-records")
+        cut = materialize(lines.mapInArrow(partial(_cut, begins), "record long, range string, whole boolean, text string"), "csv-records")
     pieces = cut.where("NOT whole").groupBy("record").agg(F.array_sort(F.collect_list(F.struct("range", "text"))).alias("pieces"))
     joined = pieces.select("record", F.array_join("pieces.text", "\n").alias("text"))
     return cut.where("whole").select("record", "text").union(joined).select("record", _fields("text").alias("fields"))

@@ -39,6 +39,16 @@ def test_odd_quotes_and_empty_lines(spark, scratch, text):
     assert [r.fields for r in got] == tokenize(text)[0]
 
 
+@pytest.mark.parametrize("size", [40, 1 << 20])
+def test_a_folder_of_parts_is_one_file(spark, scratch, size):
+    lines = made_up(random.Random(7), 40).split("\n")
+    for part in range(5):  # quoted fields run on from part to part
+        with open(f"{scratch}/part-{part:05}.txt", "w", encoding="utf-8", newline="") as f:
+            f.writelines(line + "\n" for line in lines[part * len(lines) // 5 : (part + 1) * len(lines) // 5])
+    got = read_records(spark, scratch, size).orderBy("record").collect()
+    assert [(r.record, r.fields) for r in got] == list(enumerate(tokenize("\n".join(lines) + "\n")[0], 1))
+
+
 def test_lines_open_and_close_quotes():
     assert ends_quoted('a,"b', False) and not ends_quoted('b",c', True) and ends_quoted('b",c,"d', True)
     assert not ends_quoted('a"b', False) and ends_quoted('b""c', True) and not ends_quoted('"",""', False)
