@@ -1,7 +1,9 @@
 """From raw documents to token shards, stage by stage.
 
 Each stage reads what the one before it kept, as a Parquet table under the shared checkpoint
-folder, so a lost executor costs a task and a failed run can be looked into.
+folder, so a lost executor costs a task and a failed run can be looked into.  The numbers of the rows
+that a stage picks are stored too: Spark then knows their size, and does not shuffle the texts to
+find them where the numbers fit into every task.
 """
 
 from __future__ import annotations
@@ -32,14 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     groups = ngram_join.near_duplicates(rows.select("number", "row.text"), doc_id="number").select(F.col("doc_id").alias("number"), "component_id")
     by_id = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
     kept = groups.join(rows, "number").groupBy("component_id").agg(F.min(by_id)["number"].alias("number"))
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    return rows.join(materialize(kept.select("number"), "kept"), "number", "left_semi").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents without a benchmark passage; each row is judged by its own text."""
     rows = number_rows(docs)
     leaks = decontaminate.find_leaks(rows.select("number", "row.text"), read_table(spark, tables_dir, "benchmark"), doc_id="number")
-    return rows.join(leaks.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")
+    found = materialize(leaks.select(F.col("doc_id").alias("number")).distinct(), "leaks")
+    return rows.join(found, "number", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from sqlferry.llm.mixing import mix_sources
 from sqlferry.session import materialize
 
 
@@ -44,3 +45,16 @@ def test_mix_replaces_columns_named_like_its_own(spark):
     rows = [(i, prose(random.Random(i), 30), "ab"[i % 2], "x", "y") for i in range(20)]
     mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string, shard string, place string"), "")
     assert mixed.columns == ["doc_id", "text", "source", "shard", "place"] and materialize(mixed).where("shard = 0").count() > 0
+
+
+def test_mixing_does_not_shuffle_texts_by_source(spark, scratch):
+    rows = [(i, " ".join(str((i * 7919 + k * k) % 100_003) for k in range(80)), "abc"[i % 3]) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{scratch}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # less than the texts, more than any table about them
+    try:
+        mixed = mix_sources(spark.read.parquet(f"{scratch}/docs"))
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
