@@ -1,5 +1,7 @@
 """Python works on result files in slices of bytes, however many files arrive at once."""
 
+import tracemalloc
+
 import pyarrow as pa
 
 from sqlferry.functions import batches, inference
@@ -20,3 +22,19 @@ def test_legacy_text_is_rendered_in_slices():
     parts = list(inference._render_legacy.func(iter([(records, kinds)])))
     assert len(parts) > 1 and sum(map(len, parts)) == 20
     assert all(r == [["1.5", "nan"]] * 20_000 for p in parts for r in p.to_pylist())
+
+
+def _python_bytes(run) -> int:
+    """The most memory that Python's own objects took meanwhile."""
+    tracemalloc.start()
+    try:
+        assert sum(map(len, run())) == 1
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_parsing_one_large_file_takes_little_more_than_its_text():
+    body = "name,amount\n" + "some text,1.50\n" * 100_000
+    bodies = pa.array([body])
+    assert _python_bytes(lambda: result_files.parse_csv.func(iter([bodies]))) < 3 * len(body)
