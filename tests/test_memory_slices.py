@@ -38,3 +38,9 @@ def test_parsing_one_large_file_takes_little_more_than_its_text():
     body = "name,amount\n" + "some text,1.50\n" * 100_000
     bodies = pa.array([body])
     assert _python_bytes(lambda: result_files.parse_csv.func(iter([bodies]))) < 3 * len(body)
+
+
+def test_rendering_one_large_file_takes_less_than_its_text():
+    records = pa.array([[["some text", "1.50"]] * 100_000])
+    kinds = pa.array([["STRING", "DOUBLE"]])
+    assert _python_bytes(lambda: inference._render_legacy.func(iter([(records, kinds)]))) < records.nbytes
