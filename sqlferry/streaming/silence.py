@@ -56,15 +56,20 @@ def stream_match_runs_to_queries(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ------------------------------------------------------------ silent queries
 
-PATIENCE = pd.Timedelta(minutes=5)  # the job's default waiting budget
-KEEP_ENDED = pd.Timedelta(hours=31)  # late responses of an ended query arrive within this time
+PATIENCE = 5 * 60 * 1_000_000  # microseconds; the job's default waiting budget
+KEEP_ENDED = 31 * 3600 * 1_000_000  # late responses of an ended query arrive within this time
 ALERT_SCHEMA = "query_id string, run_id bigint, user_id string, last_status string, silent_since timestamp, alert_at timestamp, standing boolean"
-_STATE = "run_id bigint, user_id string, poll_no int, status string, last_polled_at timestamp, standing boolean"
+_CHANGE = "query_id string, run_id bigint, user_id string, last_status string, silent_since bigint, alert_at bigint, standing boolean"
+_STATE = "run_id bigint, user_id string, poll_no int, status string, last_polled_at bigint, standing boolean"
 
 
 def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one query.  A timer raises its alert; a later response withdraws it and sets the timer anew."""
-    run_id, user_id, poll_no, status, last, standing = state.get if state.exists else (None, None, -1, None, None, False)
+    """Follow one query.  A timer raises its alert; a later response withdraws it and sets the timer anew.
+
+    Most queries have ended when they are first seen.  They never had an alert to change, so nothing is reported.
+    """
+    run_id, user_id, poll_no, status, last, standing = state.get if state.exists else (None, None, -1, None, 0, False)
+    reported = state.exists and status not in END_STATES
     if state.hasTimedOut:
         if status in END_STATES:
             state.remove()
@@ -72,33 +77,35 @@ def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         standing = True
     else:
         for rows in batches:
-            run_id, user_id = int(rows["run_id"].iloc[0]), rows["user_id"].iloc[0]
-            last = max([rows["polled_at"].max()] + ([] if last is None else [pd.Timestamp(last)]))
-            good = rows[rows["http_status"] == 200]
-            if len(good) and good["poll_no"].max() > poll_no:
-                newest = good.loc[good["poll_no"].idxmax()]
-                poll_no, status = int(newest["poll_no"]), newest["query_status"]
+            run_id, user_id = int(rows["run_id"].iat[0]), rows["user_id"].iat[0]
+            for http_status, number, text, polled_at in zip(*(rows[c].tolist() for c in ("http_status", "poll_no", "query_status", "polled_at"))):
+                last = max(last, polled_at)
+                if http_status == 200 and number > poll_no:
+                    poll_no, status = number, text
         standing = False
-    last = pd.Timestamp(last)
-    due = last + (KEEP_ENDED if status in END_STATES else PATIENCE)
+    ended = status in END_STATES
+    due_ms = (last + (KEEP_ENDED if ended else PATIENCE)) // 1000
     now = state.getCurrentWatermarkMs()
-    due_ms = int(due.tz_localize("UTC").timestamp() * 1000) if due.tzinfo is None else int(due.timestamp() * 1000)
-    if status not in END_STATES and due_ms < now:
+    if not ended and due_ms < now:
         standing = True
-    state.update((run_id, user_id, poll_no, status, last.to_pydatetime(), standing))
+    state.update((run_id, user_id, poll_no, status, last, standing))
     if not standing:
         state.setTimeoutTimestamp(max(due_ms, now + 1))
-    yield pd.DataFrame({
-        "query_id": [key[0]], "run_id": [run_id], "user_id": [user_id], "last_status": [status], "silent_since": [last],
-        "alert_at": [None if status in END_STATES else last + PATIENCE], "standing": [standing],
-    }).astype({"alert_at": "datetime64[ns]"})
+    if reported or not ended:
+        change = (key[0], run_id, user_id, status, last, None if ended else last + PATIENCE, standing)
+        yield pd.DataFrame([change], columns=_CHANGE_COLUMNS)
+
+
+_CHANGE_COLUMNS = [c.split()[0] for c in _CHANGE.split(", ")]
 
 
 def silent_queries(polls: DataFrame) -> DataFrame:
     """Every change of a query's alert, from a stream of status responses in the order of receipt."""
-    return polls.withWatermark("received_at", "0 seconds").groupBy("query_id").applyInPandasWithState(
-        _watch, ALERT_SCHEMA, _STATE, "update", GroupStateTimeout.EventTimeTimeout
+    watched = polls.select("query_id", "run_id", "user_id", "http_status", "poll_no", "query_status", F.unix_micros("polled_at").alias("polled_at"), "received_at")
+    changes = watched.withWatermark("received_at", "0 seconds").groupBy("query_id").applyInPandasWithState(
+        _watch, _CHANGE, _STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
+    return changes.withColumns({c: F.timestamp_micros(c) for c in ("silent_since", "alert_at")})
 
 
 def maintain_alerts(spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,3 +58,32 @@ def test_alerts_for_silent_queries(spark, odd, scratch, parts):
     got = {r.query_id: (r.run_id, r.user_id, r.last_status, r.alert_at) for r in result.collect()}
     assert {k: v[:3] for k, v in got.items()} == {k: v[:3] for k, v in want.items()}
     assert {k: v[3].replace(tzinfo=None) for k, v in got.items()} == {k: v[3].replace(tzinfo=None) for k, v in want.items()}
+
+
+class Remembered:
+    """The state of one query between calls."""
+
+    exists, hasTimedOut, get, timer = False, False, None, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, ms):
+        self.timer = ms
+
+
+def test_only_queries_that_had_an_alert_due_report_their_end():
+    def responses(*rows):
+        return iter([pd.DataFrame([(1, "ann", 200, *r) for r in rows], columns=["run_id", "user_id", "http_status", "poll_no", "query_status", "polled_at"])])
+
+    ended = Remembered()
+    assert list(silence._watch(("q1",), responses((0, "RUNNING", 1_000_000), (1, "SUCCEEDED", 2_000_000)), ended)) == []
+    assert list(silence._watch(("q1",), responses((0, "RUNNING", 3_000_000)), ended)) == []  # came late
+    running = Remembered()
+    (due,) = silence._watch(("q2",), responses((0, "RUNNING", 1_000_000)), running)
+    assert due["alert_at"].tolist() == [301_000_000] and running.timer == 301_000
+    (withdrawn,) = silence._watch(("q2",), responses((1, "SUCCEEDED", 2_000_000)), running)
+    assert withdrawn["alert_at"].tolist() == [None] and not withdrawn["standing"].any()
